@@ -23,7 +23,7 @@ def _as_col(c: Column | str) -> Column:
 def strict_date(text: Column | str) -> Column:
     """A real calendar date written exactly ``yyyy-MM-dd``, else NULL."""
     t = _as_col(text)
-    return F.when(t.rlike(_DATE_SHAPE), F.try_to_date(t, F.lit(DATE_FORMAT)))
+    return F.when(t.rlike(_DATE_SHAPE), F.try_to_date(t, DATE_FORMAT))
 
 
 def strict_timestamp(text: Column | str) -> Column:

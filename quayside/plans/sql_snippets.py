@@ -36,14 +36,19 @@ def violated_sql(as_of: str) -> str:
 
 def reasons_sql(as_of: str) -> str:
     """The reason list of a row, in rule order."""
-    return (
-        "list_filter([CASE WHEN party_key IS NULL THEN 'party_key_null' END, "
-        "CASE WHEN country IS NOT NULL AND country NOT IN ('US','IN','UK','CA') THEN 'invalid_country' END, "
-        "CASE WHEN source_updated_at IS NULL THEN 'source_updated_at_null' END, "
-        "CASE WHEN ingested_at IS NULL THEN 'ingested_at_null' END, "
-        f"CASE WHEN {DOB_DATE_SQL} IS NULL OR {DOB_DATE_SQL} > DATE '{as_of}' THEN 'dob_invalid_or_future' END, "
-        "CASE WHEN name IS NULL THEN 'name_null' END], x -> x IS NOT NULL)"
-    )
+    parts = [
+        ("party_key IS NULL", "party_key_null"),
+        ("country IS NOT NULL AND country NOT IN ('US','IN','UK','CA')", "invalid_country"),
+        ("source_updated_at IS NULL", "source_updated_at_null"),
+        ("ingested_at IS NULL", "ingested_at_null"),
+        (f"{DOB_DATE_SQL} IS NULL OR {DOB_DATE_SQL} > DATE '{as_of}'", "dob_invalid_or_future"),
+        ("name IS NULL", "name_null"),
+    ]
+    pieces = [f"(CASE WHEN {cond} THEN ['{name}'] ELSE CAST([] AS VARCHAR[]) END)" for cond, name in parts]
+    expr = pieces[0]
+    for p in pieces[1:]:
+        expr = f"list_concat({expr}, {p})"
+    return expr
 
 
 def half_up_pct_sql(n: str, d: str) -> str:
