@@ -81,3 +81,17 @@ def checkpoint_root(spark: SparkSession) -> str:
 def work_path(spark: SparkSession, label: str) -> str:
     """A new, unused path below the checkpoint root for one run's table."""
     return f"{checkpoint_root(spark)}/{label}-{uuid.uuid4().hex[:12]}"
+
+
+def materialize(df, label: str = "checkpoint"):
+    """Cut the lineage of an intermediate result reused by several actions.
+
+    The result is written once to the shared checkpoint folder, so later
+    actions neither recompute it nor depend on executors that may be lost.
+    """
+    spark = df.sparkSession
+    root = checkpoint_root(spark)
+    sc = spark.sparkContext
+    if not sc.getCheckpointDir():
+        sc.setCheckpointDir(root)
+    return df.checkpoint(eager=True)

@@ -106,7 +106,7 @@ def read_partitioned(spark: SparkSession, path: str, schema: StructType) -> Data
 def estimated_bytes(df: DataFrame) -> int:
     """Size estimate of a result from the optimizer's statistics (for a
     Parquet scan, the bytes on disk of the files read)."""
-    return int(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes().toString())
+    return int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
 
 
 def write_target_size(df: DataFrame, path: str, target_bytes: int = TARGET_FILE_BYTES,
