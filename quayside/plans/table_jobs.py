@@ -126,3 +126,15 @@ def expect_fail_write(spark: SparkSession, tables_dir: str, day_col: str = "inge
     return report
 
 
+
+
+# Reference SQL: every rewrite of the feed keeps exactly its rows.
+SAME_ROWS_SQL = (
+    "SELECT party_key, source_updated_at, name, dob, country, is_deleted, ingested_at FROM party_changes"
+)
+
+WRITE_PARTITIONED_SQL = """
+SELECT client_id, name, country, segment, status, balance, updated_at,
+       strftime(drop_date, '%Y-%m-%d') AS ingestion_date
+FROM snapshot_drops
+"""

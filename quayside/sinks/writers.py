@@ -100,7 +100,7 @@ def write_partitioned(df: DataFrame, path: str, partition_col: str = "ingestion_
 def read_partitioned(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     """Read a partitioned table with its declared schema, so that a text
     partition column stays text instead of being inferred as a date."""
-    return spark.read.schema(schema).parquet(path)
+    return spark.read.schema(schema).parquet(path).select(*schema.fieldNames())
 
 
 def estimated_bytes(df: DataFrame) -> int:
