@@ -12,7 +12,7 @@ import pytest
 
 from quayside.sources import feed, messages
 from quayside.sources.tables import read_named
-from tests.helpers import scale_dir
+from tests.helpers import odd_dir, scale_dir
 
 FIELDS = ["party_key", "source_updated_at", "name", "dob", "country", "is_deleted", "ingested_at"]
 
@@ -84,9 +84,13 @@ def test_odd_lines_are_classified(spark):
         feed.scan_csv_strict(lines).count()
 
 
-@pytest.mark.parametrize("sf", ["0.01", "0.1"])
+def tables_for(where: str) -> str:
+    return odd_dir() if where == "odd" else scale_dir(where)
+
+
+@pytest.mark.parametrize("sf", ["0.01", "0.1", "odd"])
 def test_line_parsing_matches_python_csv(spark, sf):
-    lines = read_named(spark, scale_dir(sf), "party_feed_lines")
+    lines = read_named(spark, tables_for(sf), "party_feed_lines")
     parsed = feed.parse_lines(lines).select("file_name", "line_no", "line", "reason", "name").collect()
     for r in parsed:
         assert r["reason"] == python_reason(r["line"]), r["line"]
@@ -113,8 +117,9 @@ def python_decode(value: str):
             "is_deleted": deleted if isinstance(deleted, bool) else None}
 
 
-def test_message_decoding_matches_python_json(spark):
-    table = read_named(spark, scale_dir("0.01"), "party_messages")
+@pytest.mark.parametrize("where", ["0.01", "odd"])
+def test_message_decoding_matches_python_json(spark, where):
+    table = read_named(spark, tables_for(where), "party_messages")
     values = {r["msg_offset"]: r["value"] for r in table.select("msg_offset", "value").collect()}
     for r in messages.decode_json_messages(table).collect():
         want = python_decode(values[r["msg_offset"]])
@@ -153,3 +158,55 @@ def test_decode_report_counts(spark):
     df = spark.createDataFrame(rows, "msg_offset bigint, msg_partition int, value string")
     got = {r["msg_partition"]: tuple(r)[1:] for r in messages.message_decode_report(df).collect()}
     assert got == {0: (3, 0, 1, 1, 0), 1: (2, 1, 0, 0, 1)}
+
+
+@pytest.mark.parametrize("where", ["0.01", "odd"])
+def test_decode_report_matches_python_json(spark, where):
+    table = read_named(spark, tables_for(where), "party_messages")
+    rows = table.select("msg_offset", "msg_partition", "value").collect()
+    first: dict[str, int] = {}
+    for r in rows:
+        first[r["value"]] = min(first.get(r["value"], r["msg_offset"]), r["msg_offset"])
+    want: dict[int, list[int]] = {}
+    for r in rows:
+        counts = want.setdefault(r["msg_partition"], [0, 0, 0, 0, 0])
+        counts[0] += 1
+        try:
+            obj = json.loads(r["value"])
+        except ValueError:
+            obj = None
+        if not isinstance(obj, dict):
+            counts[1] += 1
+        else:
+            counts[2] += int(any(f not in obj for f in FIELDS))
+            key = obj.get("party_key")
+            counts[3] += int(isinstance(key, (int, float)) and not isinstance(key, bool))
+        counts[4] += int(r["msg_offset"] > first[r["value"]])
+    got = {r["msg_partition"]: list(r)[1:] for r in messages.message_decode_report(table).collect()}
+    assert got == want
+
+
+@pytest.mark.parametrize("where", ["0.01", "0.1", "odd"])
+def test_schema_preflight_matches_python_csv(spark, where):
+    lines = read_named(spark, tables_for(where), "party_feed_lines")
+    collected = lines.collect()
+    headers = [r["line"].split(",") for r in collected if r["line_no"] == 1]
+    bad = dict.fromkeys(FIELDS, 0)
+    records = 0
+    for r in collected:
+        if r["line_no"] == 1 or r["line"] == "":
+            continue
+        reason = python_reason(r["line"])
+        if reason == "field_count":
+            records += 1
+        elif reason == "bad_value":
+            values = next(csv.reader([r["line"]]))
+            for name, value in zip(FIELDS, values, strict=True):
+                if value and python_reason(",".join(
+                    v if n == name else "" for n, v in zip(FIELDS, values, strict=True)
+                )):
+                    bad[name] += 1
+    got = {r["column"]: (r["present"], r["bad_value_count"]) for r in feed.enforce_schema(lines).collect()}
+    for name in FIELDS:
+        assert got[name] == (all(name in h for h in headers), bad[name])
+    assert got["_record"] == (None, records)
