@@ -392,3 +392,21 @@ def enrich_lookup(
     if side.count() <= max_lookup_rows:
         side = F.broadcast(side)
     return rows.join(side, rows[left_on] == side["__lookup_key"], "inner").drop("__lookup_key")
+
+
+def stale_versions(raw: DataFrame, current: DataFrame, key: str = "party_key",
+                   time: str = "source_updated_at", arrival: str = "ingested_at") -> DataFrame:
+    """Per arrival day: change rows, rows whose key is in the current-state
+    table, and stale rows whose business time is older than the stored one
+    (a newer-only load ignores them; a source-wins load would regress state).
+
+    The current-state side has one row per key; the join relies on adaptive
+    skew-join splitting for a hot key's partition of change rows.
+    """
+    stored = current.select(F.col(key).alias("_k"), F.col(time).alias("_stored"))
+    joined = raw.join(stored, raw[key] == stored["_k"], "left")
+    return joined.groupBy(F.to_date(arrival).alias("arrival_date")).agg(
+        F.count(F.lit(1)).alias("row_count"),
+        F.count_if(F.col("_k").isNotNull()).alias("known_key_rows"),
+        F.count_if(F.col(time) < F.col("_stored")).alias("stale_rows"),
+    ).orderBy("arrival_date")

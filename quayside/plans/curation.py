@@ -131,3 +131,19 @@ def idempotency_diff(spark: SparkSession, tables_dir: str) -> DataFrame:
     source = dedup.current_state(read_named(spark, tables_dir, "party_changes"))
     second = upsert.merge_frames(first, source, ["party_key"])
     return reports.idempotency_diff(first, second)
+
+
+def stale_versions_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per arrival day, change rows older than the stored current state."""
+    return reports.stale_versions(
+        read_named(spark, tables_dir, "party_changes"), read_named(spark, tables_dir, "curated_parties")
+    )
+
+
+STALE_VERSIONS_SQL = """
+SELECT CAST(timezone('UTC', p.ingested_at) AS DATE) AS arrival_date, count(*) AS row_count,
+       count(c.party_key) AS known_key_rows,
+       count(*) FILTER (WHERE p.source_updated_at < c.source_updated_at) AS stale_rows
+FROM party_changes p LEFT JOIN curated_parties c ON p.party_key = c.party_key
+GROUP BY 1
+"""
