@@ -55,6 +55,12 @@ def build_session(
     return spark
 
 
+def ensure_utc(spark: SparkSession) -> None:
+    """Days and zone-less times are read in UTC throughout the package."""
+    if spark.conf.get("spark.sql.session.timeZone", None) != "UTC":
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
+
+
 def apply_session_conf(spark: SparkSession) -> None:
     """Apply the runtime-settable package settings to an existing session."""
     for key, value in DEFAULT_CONF.items():

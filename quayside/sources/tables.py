@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from quayside.session import ensure_utc
+
 
 def table_path(root: str, name: str) -> str:
     """Location of table ``name`` in a folder of Parquet tables."""
@@ -33,5 +35,10 @@ def scan_table(
 
 
 def read_named(spark: SparkSession, root: str, name: str) -> DataFrame:
-    """Read table ``name`` from a folder holding ``<name>.parquet`` tables."""
+    """Read table ``name`` from a folder holding ``<name>.parquet`` tables.
+
+    Pins the session zone to UTC first: every day bucket and every time
+    written without a zone in this package is a UTC one.
+    """
+    ensure_utc(spark)
     return scan_table(spark, path=table_path(root, name))
