@@ -18,6 +18,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
@@ -125,8 +126,8 @@ def nearest_vectors(vectors: DataFrame, queries: DataFrame, k: int = 20, forest:
             for value in table["shard"].unique().to_pylist():
                 if value != shard:
                     held, shard, index = [], value, {}
-                own = table.filter(pa.compute.equal(table["shard"], value))
-                held.append(own.filter(pa.compute.invert(own["asks"])))
+                own = table.filter(pc.equal(table["shard"], value))
+                held.append(own.filter(pc.invert(own["asks"])))
                 queries = own.filter(own["asks"])["embedding"].to_pylist()
                 for d in {len(q) for q in queries}:
                     if d not in index:
@@ -148,12 +149,12 @@ def nearest_vectors(vectors: DataFrame, queries: DataFrame, k: int = 20, forest:
 
 
 def _index_of(rows: pa.Table, d: int, forest: Forest) -> tuple[ForestIndex, pa.Array] | None:
-    own = rows.filter(pa.compute.equal(pa.compute.list_value_length(rows["embedding"]), d)).combine_chunks()
+    own = rows.filter(pc.equal(pc.list_value_length(rows["embedding"]), d)).combine_chunks()
     if not len(own):
         return None
     vectors = own["embedding"].combine_chunks().flatten().to_numpy().reshape(-1, d)
     ids = own["ids"].combine_chunks()
-    return ForestIndex(vectors, pa.compute.list_element(ids, 0).to_numpy(), forest), ids
+    return ForestIndex(vectors, pc.list_element(ids, 0).to_numpy(), forest), ids
 
 
 def _found(index: ForestIndex, ids: pa.Array, queries: list[list[float]], k: int) -> pa.RecordBatch:

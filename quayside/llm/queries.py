@@ -8,7 +8,17 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quayside.llm import byte_bpe, license_scan, mixing, nearest, quality_rules, token_files, url_filter
+from quayside.llm import (
+    byte_bpe,
+    jaccard_join,
+    license_scan,
+    mixing,
+    nearest,
+    quality_rules,
+    repeated_passages,
+    token_files,
+    url_filter,
+)
 from quayside.llm.tables import store
 from quayside.session import work_path
 
@@ -61,3 +71,15 @@ def near_vectors(spark: SparkSession, folder: str) -> DataFrame:
 def stated_licenses(spark: SparkSession, folder: str) -> DataFrame:
     """License families that every document states."""
     return license_scan.scan_licenses(_read(spark, folder, "documents", "doc_id", "text")).drop("text")
+
+
+def similar_groups(spark: SparkSession, folder: str) -> DataFrame:
+    """Group of linked near copies that every document belongs to."""
+    docs = _read(spark, folder, "documents", "doc_id", "text")
+    return jaccard_join.similar_documents(docs).drop("component", "text_key")
+
+
+def without_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """What the removal of repeated passages leaves of every document."""
+    left = repeated_passages.remove_repeated(_read(spark, folder, "documents", "doc_id", "text"))
+    return left.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept_bytes", 256).alias("kept_sha256"))

@@ -7,7 +7,10 @@ import tempfile
 import zipfile
 from pathlib import Path
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 import quayside
 
@@ -41,3 +44,29 @@ def ship_package(spark: SparkSession) -> None:
 
 
 _shipped: set[str] = set()
+
+
+class KeyFilter:
+    """Tells in tasks which keys may be in a table: a bitmap of fixed size,
+    whatever the number of keys. All keys of the table pass; the more keys it
+    has, the more others pass too, so a join must still follow."""
+
+    BITS = 24
+
+    def __init__(self, keys: DataFrame):
+        """``keys`` has a long column ``key``."""
+        bit = F.shiftrightunsigned("key", 64 - self.BITS)
+        rows = keys.select(F.bitmap_bucket_number(bit).alias("part"), F.bitmap_bit_position(bit).alias("bit"),
+                           (bit == 0).alias("zero")).groupBy("part").agg(
+            F.bitmap_construct_agg("bit").alias("bits"), F.max("zero").alias("zero")).collect()
+        # values 1 to 32768 share the first part; 0 has a part of its own
+        self.bitmap = np.zeros((1 << self.BITS) // 8 + 4096, dtype=np.uint8)
+        self.zero = any(r["zero"] for r in rows)
+        for r in rows:
+            if r["part"] > 0:
+                self.bitmap[(r["part"] - 1) * 4096:r["part"] * 4096] |= np.frombuffer(bytes(r["bits"]), dtype=np.uint8)
+
+    def __call__(self, keys: pa.Array) -> pa.Array:
+        bit = (keys.to_numpy().view(np.uint64) >> np.uint64(64 - self.BITS)).astype(np.int64)
+        at = np.maximum(bit - 1, 0)
+        return pa.array(np.where(bit == 0, self.zero, (self.bitmap[at >> 3] >> (at & 7) & 1).astype(bool)))

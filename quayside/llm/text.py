@@ -9,8 +9,9 @@ from __future__ import annotations
 import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType
 
-@F.pandas_udf("long")
+@F.pandas_udf(LongType())
 def word_count(texts: pd.Series) -> pd.Series:
     """Number of words; 0 for a null text."""
     return texts.map(lambda t: len(t.encode().split()) if t else 0).astype("int64")

@@ -17,6 +17,7 @@ import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, StringType
 
 MAX_WORD = 20
 
@@ -77,7 +78,7 @@ def word_counts(texts: DataFrame) -> DataFrame:
     return texts.select(F.explode(found).alias("word")).groupBy("word").count()
 
 
-@F.pandas_udf("array<string>")
+@F.pandas_udf(ArrayType(StringType()))
 def likeliest_words(part: pd.Series, words: pd.Series, counts: pd.Series, total: pd.Series) -> pd.Series:
     """Viterbi split of a name, given the counts of its known substrings."""
 
