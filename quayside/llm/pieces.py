@@ -31,18 +31,28 @@ def byte_characters() -> list[str]:
     return [chr(b if b in own else next(others)) for b in range(256)]
 
 
-def model_encoder(model: object) -> Callable[[list[str]], Encoded]:
-    """Encoder of pieces by a byte-level model of the tokenizers library."""
+def model_encoder(model: object, word_end: str = "") -> Callable[[list[str]], Encoded]:
+    """Encoder of pieces by a byte-level model of the tokenizers library.
+
+    ``word_end`` is the suffix that the model gives the last token of every
+    piece, if it has one; it saves keeping track of the pieces.
+    """
     from tokenizers import Tokenizer
 
     tokenizer, shown = Tokenizer(model), dict(enumerate(byte_characters()))
+    last = np.zeros(tokenizer.get_vocab_size(), dtype=bool)
+    if word_end:
+        last[[i for token, i in tokenizer.get_vocab().items() if token.endswith(word_end)]] = True
 
     def encode(pieces: list[str]) -> Encoded:
         shape = [p.encode().decode(BYTES_AS_CHARACTERS).translate(shown) for p in pieces]
         groups = [shape[i:i + 1000] for i in range(0, len(shape), 1000)]
-        done = tokenizer.encode_batch(groups, is_pretokenized=True, add_special_tokens=False)
-        counts = [np.bincount(np.array(e.word_ids, dtype=np.int64), minlength=len(g)) for e, g in zip(done, groups, strict=True)]
+        run = tokenizer.encode_batch_fast if word_end else tokenizer.encode_batch
+        done = run(groups, is_pretokenized=True, add_special_tokens=False)
         ids = np.fromiter(chain.from_iterable(e.ids for e in done), dtype=np.int32)
+        if word_end:
+            return ids, np.concatenate([[0], np.flatnonzero(last[ids]) + 1])
+        counts = [np.bincount(np.array(e.word_ids, dtype=np.int64), minlength=len(g)) for e, g in zip(done, groups, strict=True)]
         return ids, np.concatenate([[0], np.cumsum(np.concatenate([[], *counts]).astype(np.int64))])
 
     return encode

@@ -46,7 +46,7 @@ def word_encoder(path: str) -> PieceEncoder:
 
     tokenizer = Tokenizer.from_file(path)
     names = [t.content for t in tokenizer.get_added_tokens_decoder().values()]
-    by_model, find = model_encoder(tokenizer.model), regex.compile(PATTERN).findall
+    by_model, find = model_encoder(tokenizer.model, "</w>"), regex.compile(PATTERN).findall
 
     def split(word: str) -> list[str]:
         if any(n in word for n in names):
@@ -55,11 +55,12 @@ def word_encoder(path: str) -> PieceEncoder:
         return find(unicodedata.normalize("NFC", word).replace("\u03a3", "\u03c3").lower())
 
     def encode_parts(parts: list[str]) -> Encoded:
+        named = [any(n in p for n in names) for p in parts]
         ids, borders = by_model(parts)
-        if not any(n in p for p in parts for n in names):
+        if not any(named):
             return ids, borders
-        each = [tokenizer.encode(p, add_special_tokens=False).ids if any(n in p for n in names) else ids[a:b].tolist()
-                for p, a, b in zip(parts, borders[:-1], borders[1:], strict=True)]
+        each = [tokenizer.encode(p, add_special_tokens=False).ids if own else ids[a:b].tolist()
+                for p, own, a, b in zip(parts, named, borders[:-1], borders[1:], strict=True)]
         return np.array([i for e in each for i in e], dtype=np.int32), np.cumsum([0, *map(len, each)])
 
     parts = PieceEncoder(encode_parts)
