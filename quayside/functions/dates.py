@@ -14,6 +14,7 @@ from quayside.schemas import DATE_FORMAT, FEED_TIMESTAMP_FORMAT
 
 _DATE_SHAPE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
 _TIMESTAMP_SHAPE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}$"
+_ISO_SHAPE = r"^\d{4}-\d{2}-\d{2}[T ]\d{2}:\d{2}(:\d{2}([.,]\d{1,9})?)?(Z|[+-]\d{2}(:?\d{2})?)?$"
 
 
 def _as_col(c: Column | str) -> Column:
@@ -35,11 +36,13 @@ def strict_timestamp(text: Column | str) -> Column:
 
 
 def iso_timestamp(text: Column | str) -> Column:
-    """An ISO-8601 time converted to UTC; text without a zone is read as UTC.
+    """A full ISO-8601 date and time converted to UTC, else NULL; text without
+    a zone is read as UTC.
 
     Relies on the session zone being UTC (see ``quayside.session``).
     """
-    return F.try_to_timestamp(_as_col(text))
+    t = _as_col(text)
+    return F.when(t.rlike(_ISO_SHAPE), F.try_to_timestamp(t))
 
 
 def utc_day(ts: Column | str) -> Column:
@@ -47,11 +50,6 @@ def utc_day(ts: Column | str) -> Column:
     return F.to_date(_as_col(ts))
 
 
-def epoch_seconds(ts: Column | str) -> Column:
-    """Seconds since the epoch as a double, keeping microseconds."""
-    return F.unix_micros(_as_col(ts)) / F.lit(1_000_000.0)
-
-
 def half_up_pct(numerator: Column, denominator: Column) -> Column:
     """``100 * numerator / denominator`` rounded half up to two decimals.
 

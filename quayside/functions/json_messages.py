@@ -26,7 +26,9 @@ _NUMERIC_VARIANT = r"^(TINYINT|SMALLINT|INT|BIGINT|DECIMAL|FLOAT|DOUBLE)"
 
 def object_keys(value: Column) -> Column:
     """Top-level keys of a JSON object; NULL when the value is not one."""
-    return F.json_object_keys(value)
+    # between brackets, text after the object or single quotes no longer parse
+    whole = F.from_json(F.concat(F.lit("["), value, F.lit("]")), "array<map<string,string>>", {"allowSingleQuotes": "false"})
+    return F.when(value.rlike(r"^\s*\{(?s:.*)\}\s*$") & (F.size(whole) == 1), F.json_object_keys(value))
 
 
 def is_malformed(value: Column) -> Column:

@@ -10,6 +10,7 @@ skew-join splitting for the hot key's partition.
 from __future__ import annotations
 
 import datetime as dt
+from functools import reduce
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -148,13 +149,6 @@ def layer_counts(raw: DataFrame, as_of: dt.date | str | None = None) -> DataFram
     ).orderBy("pos").select("layer", "record_count")
 
 
-def layer_counts_of(layers: dict[str, DataFrame]) -> DataFrame:
-    """Row counts of already built layers, in pipeline order."""
-    spark = next(iter(layers.values())).sparkSession
-    counts = [(name, layers[name].count()) for name in LAYER_ORDER if name in layers]
-    return spark.createDataFrame(counts, "layer string, record_count bigint")
-
-
 def quarantine_listing(quarantine: DataFrame) -> DataFrame:
     """Rejected rows with their reasons, newest check first."""
     return quarantine.select(
@@ -287,17 +281,16 @@ def reconciliation_alerts(
     )
 
 
-def layer_invariants(raw: DataFrame, as_of: dt.date | str | None = None) -> DataFrame:
-    """Count laws between layers, from the layer counts (one scan)."""
-    counts = layer_counts(raw, as_of)
-    pivot = counts.agg(
-        *[F.sum(F.when(F.col("layer") == name, F.col("record_count"))).alias(name) for name in LAYER_ORDER]
-    )
-    return pivot.select(
-        (F.col("bronze_raw_customers") == F.col("silver_customers_enriched")).alias("bronze_equals_enriched"),
-        (F.col("silver_customers_valid") + F.col("silver_customers_quarantine") == F.col("silver_customers_enriched"))
-        .alias("split_complete"),
-        (F.col("gold_customer_curated") <= F.col("silver_customers_valid")).alias("gold_within_valid"),
+def layer_invariants(layers: dict[str, DataFrame]) -> DataFrame:
+    """Count laws between built or written layers, each counted on its own."""
+    counts = reduce(DataFrame.unionByName, [
+        rows.agg(F.count(F.lit(1)).alias("n")).withColumn("layer", F.lit(name)) for name, rows in layers.items()])
+    of = lambda name: F.sum(F.when(F.col("layer") == name, F.col("n")))
+    enriched, valid = of("silver_customers_enriched"), of("silver_customers_valid")
+    return counts.agg(
+        (of("bronze_raw_customers") == enriched).alias("bronze_equals_enriched"),
+        (valid + of("silver_customers_quarantine") == enriched).alias("split_complete"),
+        (of("gold_customer_curated") <= valid).alias("gold_within_valid"),
     )
 
 

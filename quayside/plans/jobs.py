@@ -239,11 +239,20 @@ def quality_run(
         if not failed:
             built = write_layers(spark, changes, out_root, as_of, checked_at)
             stages.append(("layers", True, ", ".join(built)))
-            rec = reports.reconcile_counts(changes, as_of).first()
-            stages.append(("reconciliation", True, str(rec.asDict())))
+            stages.append(reconcile_layers(spark, changes, out_root))
     return spark.createDataFrame(stages, "stage string, passed boolean, detail string")
 
 
+def reconcile_layers(spark: SparkSession, changes: DataFrame, out_root: str) -> tuple[str, bool, str]:
+    """Reconciliation stage: the written layers hold every input row and keep
+    the count laws between them."""
+    written = {name: spark.read.parquet(f"{out_root.rstrip('/')}/{name}") for name in reports.LAYER_ORDER}
+    laws = reports.layer_invariants(written).first().asDict()
+    laws["nothing_lost"] = changes.count() == written["bronze_raw_customers"].count()
+    broken = [name for name, holds in laws.items() if not holds]
+    return "reconciliation", not broken, "; ".join(broken) or "all layers agree"
+
+
 def write_layers(
     spark: SparkSession,
     bronze: DataFrame,

@@ -302,7 +302,7 @@ UNION ALL SELECT 'gold_customer_curated', v FROM c
 
 
 def layer_invariants(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return reports.layer_invariants(_changes(spark, tables_dir), AS_OF)
+    return reports.layer_invariants(layers.build_layers(_changes(spark, tables_dir), AS_OF, CHECK_TIME))
 
 
 LAYER_INVARIANTS_SQL = (

@@ -8,11 +8,13 @@ content column, or the Hadoop listing), never from reading rows.
 from __future__ import annotations
 
 import math
+import re
 import time
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 
 from quayside.sinks.storage import list_data_files
 from quayside.sinks.writers import TARGET_FILE_BYTES, replace_staged
@@ -58,6 +60,9 @@ def compact(spark: SparkSession, path: str, target_bytes: int = TARGET_FILE_BYTE
     """Rewrite a table as ``ceil(total bytes / target)`` files (at least one)
     with the same rows.
 
+    A partitioned table keeps its folders, named by the same text, and has at
+    least one file in each.
+
     Input partitions are merged without a shuffle (``coalesce``). The new
     files are staged before the table is replaced, never written over the
     folder being read. A table already at or below that file count is left
@@ -66,17 +71,37 @@ def compact(spark: SparkSession, path: str, target_bytes: int = TARGET_FILE_BYTE
     started = time.monotonic()
     before = list_data_files(spark, path)
     total = sum(f.size for f in before)
-    want = max(1, math.ceil(total / target_bytes))
+    columns, folders = _partitions(path, [f.path for f in before])
+    want = max(1, math.ceil(total / target_bytes), folders)
     if len(before) <= want:
         elapsed = max(1, int((time.monotonic() - started) * 1000))
         return CompactionResult(path, 0, 0, 0, len(before), elapsed)
     df = spark.read.parquet(path)
-    replace_staged(spark, df.coalesce(want), path, num_files=want)
+    if columns:
+        # text keeps the folder names as they are
+        schema = StructType([StructField(f.name, StringType()) if f.name in columns else f for f in df.schema])
+        df = spark.read.schema(schema).parquet(path).hint("rebalance", *columns)
+        replace_staged(spark, df, path, partition_by=columns)
+    else:
+        replace_staged(spark, df.coalesce(want), path, num_files=want)
     after = list_data_files(spark, path)
     elapsed = max(1, int((time.monotonic() - started) * 1000))
     return CompactionResult(path, len(before), len(after), sum(f.size for f in after), 0, elapsed)
 
 
+def _partitions(path: str, files: list[str]) -> tuple[list[str], int]:
+    """Partition columns and number of partition folders of a table's files."""
+    depth = len([p for p in path.split("/") if p])
+    folders = {tuple(p for p in f.split("/")[:-1] if "=" in p)[-_levels(f, depth):] for f in files if _levels(f, depth)}
+    return [p.split("=", 1)[0] for p in next(iter(folders), ())], len(folders)
+
+
+def _levels(file: str, depth: int) -> int:
+    """Partition folders between a table's folder and a file."""
+    parts = [p for p in re.sub(r"^\w+:", "", file).split("/") if p]
+    return sum("=" in p for p in parts[depth:-1])
+
+
 def compaction_metrics(spark: SparkSession, results: list[CompactionResult]) -> DataFrame:
     """Compaction results as a report table."""
     return spark.createDataFrame(

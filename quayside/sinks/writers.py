@@ -11,6 +11,7 @@ from __future__ import annotations
 import logging
 import math
 from collections.abc import Sequence
+from urllib.parse import quote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -28,15 +29,15 @@ def append_balanced(df: DataFrame, path: str, load_id: str, num_files: int = 8,
                     load_col: str = "load_id") -> None:
     """Append a load as ``num_files`` evenly filled files under
     ``<path>/<load_col>=<load_id>``; writing the same load id again replaces
-    that load's files instead of adding to them."""
-    (
-        df.withColumn(load_col, F.lit(load_id))
-        .repartition(num_files)
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(load_col)
-        .parquet(path)
-    )
+    that load's files instead of adding to them, also when nothing is left to
+    write."""
+    replace_partition(df.repartition(num_files), path, load_col, load_id)
+
+
+def replace_partition(df: DataFrame, path: str, column: str, value: object) -> None:
+    """Replace the rows of one partition folder, which an empty result empties."""
+    df.write.mode("overwrite").option("partitionOverwriteMode", "static").parquet(
+        f"{path.rstrip('/')}/{column}={quote(str(value), safe=' ')}")
 
 
 def append_by_key(df: DataFrame, path: str, num_files: int, keys: Sequence[str]) -> None:

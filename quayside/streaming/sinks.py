@@ -16,6 +16,8 @@ from quayside.schemas import CHANGE_COLUMNS
 
 log = logging.getLogger(__name__)
 
+from quayside.sinks.writers import replace_partition
+
 BATCH_COL = "batch_id"
 
 
@@ -25,14 +27,8 @@ class BatchRejected(RuntimeError):
 
 def write_batch_once(df: DataFrame, path: str, batch_id: int) -> None:
     """Write one micro-batch under ``batch_id=<id>``; writing the same id
-    again replaces that batch's rows."""
-    (
-        df.withColumn(BATCH_COL, F.lit(batch_id).cast("long"))
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(BATCH_COL)
-        .parquet(path)
-    )
+    again replaces that batch's rows, also by none."""
+    replace_partition(df, path, BATCH_COL, batch_id)
 
 
 def read_batches(spark: SparkSession, path: str, schema) -> DataFrame:

@@ -15,13 +15,18 @@ def ts(day: int, hh: int, mm: int = 0) -> dt.datetime:
     return dt.datetime(2024, 1, day, hh, mm)
 
 
+# Made-up versions of customers, one rule of the version order each.
 CHANGES = [
-    ("1", ts(1, 10), "Alice", "1990-01-01", "US", False, ts(1, 10, 5)),
-    ("1", ts(2, 9), "Alice Smith", "1990-01-01", "US", False, ts(2, 9, 5)),
-    ("2", ts(1, 8), "Bob", "1985-05-05", "IN", False, ts(1, 8, 10)),
-    ("2", ts(3, 7), "Bob", "1985-05-05", "IN", True, ts(3, 7, 2)),
-    ("3", ts(5, 12), "Charlie", "1992-07-07", "UK", False, ts(5, 12, 1)),
-    ("3", ts(5, 12), "Charlie", "1992-07-07", "UK", False, ts(5, 12, 3)),
+    # Three versions out of order: the middle row is the newest.
+    ("1", ts(11, 3), "Dana Old", None, "CA", False, ts(20, 0)),
+    ("1", ts(14, 22), "Dana New", None, "UK", False, ts(15, 1)),
+    ("1", ts(12, 6), "Dana Mid", None, "CA", True, ts(21, 0)),
+    # Deleted last.
+    ("2", ts(30, 1), None, "1950-11-30", "UK", True, ts(30, 2)),
+    ("2", ts(29, 1), "Egil", "1950-11-30", "UK", False, ts(31, 2)),
+    # Equal business times: the later arrival wins.
+    ("3", ts(8, 0), "Fay", None, "IN", False, ts(9, 17)),
+    ("3", ts(8, 0), "Faye", None, "IN", False, ts(9, 4)),
     # Tied on both times: the soft delete wins, then names ascending.
     ("4", ts(6, 0), "Zed", None, "CA", False, ts(6, 1)),
     ("4", ts(6, 0), "Amy", None, "CA", True, ts(6, 1)),
@@ -45,9 +50,9 @@ def winners(df):
 
 def test_latest_per_key_picks_the_documented_winners(changes):
     got = winners(dedup.latest_per_key(changes))
-    assert got["1"][0] == "Alice Smith"
+    assert got["1"][0] == "Dana New"
     assert got["2"][1] is True  # a winning soft delete is kept as a row
-    assert got["3"][2] == ts(5, 12, 3)  # arrival time breaks the tie
+    assert got["3"][2] == ts(9, 17)  # arrival time breaks the tie
     assert got["4"][0] == "Amy"
     assert got["5"][0] == "Early"
     assert got[None][0] == "Nobody2"
@@ -79,53 +84,35 @@ def test_current_state_and_lookup(changes):
 VALIDATION_SCHEMA = "party_key string, source_updated_at timestamp, name string, country string, ingested_at timestamp"
 
 
-def ten(hh: int, mm: int = 0) -> dt.datetime:
-    return dt.datetime(2024, 1, 10, hh, mm)
+def batch(spark, *changed):
+    """Made-up clean rows, and one more per change with the given columns set."""
+    clean = {"party_key": "c-7", "source_updated_at": ts(17, 6), "name": "Noor", "country": "CA", "ingested_at": ts(18, 0)}
+    return spark.createDataFrame([tuple((clean | c).values()) for c in ({}, *changed)], VALIDATION_SCHEMA)
 
 
-def test_null_business_time_is_blocking(spark):
-    df = spark.createDataFrame([("1", None, "Alice", "US", ten(10, 5))], VALIDATION_SCHEMA)
-    with pytest.raises(ValueError, match="source_updated_at"):
-        validation.validate(df)
+@pytest.mark.parametrize(("change", "message"), [
+    ({"party_key": None}, "party_key"),
+    ({"source_updated_at": None, "country": "??"}, "source_updated_at"),
+    ({"ingested_at": ts(17, 5, 59)}, "ingested_at < source_updated_at"),
+])
+def test_hard_faults_stop_a_batch_before_any_warning(spark, caplog, change, message):
+    with pytest.raises(ValueError, match=message):
+        validation.validate(batch(spark, change))
+    assert "Soft validation" not in caplog.text
 
 
-def test_reversed_times_are_blocking(spark):
-    df = spark.createDataFrame([("1", ten(10), "Alice", "US", ten(9, 55))], VALIDATION_SCHEMA)
-    with pytest.raises(ValueError, match="ingested_at < source_updated_at"):
-        validation.validate(df)
+@pytest.mark.parametrize("change", [{"ingested_at": ts(17, 6)}, {"ingested_at": None}, {"country": None}])
+def test_borderline_rows_pass(spark, change):
+    assert validation.validate(batch(spark, change)).count() == 2
 
 
-def test_bad_country_only_warns(spark, caplog):
-    df = spark.createDataFrame([("1", ten(10), "Alice", "XX", ten(10, 5))], VALIDATION_SCHEMA)
-    assert validation.validate(df).count() == 1
+def test_unknown_country_only_warns(spark, caplog):
+    assert validation.validate(batch(spark, {"country": "uk"}, {"country": ""})).count() == 3
     assert "invalid country" in caplog.text
 
 
-def test_clean_and_empty_batches_pass(spark):
-    clean = spark.createDataFrame(
-        [("1", ten(10), "Alice", "US", ten(10, 5)), ("2", ten(9), "Bob", "IN", ten(9, 3))], VALIDATION_SCHEMA
-    )
-    assert validation.validate(clean).count() == 2
-    empty = spark.createDataFrame([], VALIDATION_SCHEMA)
-    assert validation.validate(empty).count() == 0
-
-
-def test_mixed_batch_fails_before_any_warning(spark, caplog):
-    df = spark.createDataFrame(
-        [("1", ten(10), "Alice", "US", ten(10, 5)), ("2", None, "Bob", "IN", ten(9, 55)),
-         ("3", ten(8), None, "XX", ten(8, 5))],
-        VALIDATION_SCHEMA,
-    )
-    with pytest.raises(ValueError, match="source_updated_at is NULL"):
-        validation.validate(df)
-    assert "Soft validation" not in caplog.text
-
-
-def test_equal_times_and_null_arrival_pass(spark):
-    df = spark.createDataFrame(
-        [("1", ten(10), "Alice", "US", ten(10)), ("2", ten(10), "Bob", "US", None)], VALIDATION_SCHEMA
-    )
-    assert validation.validate(df).count() == 2
+def test_empty_batch_passes(spark):
+    assert validation.validate(batch(spark).limit(0)).count() == 0
 
 
 def test_require_non_empty(spark):

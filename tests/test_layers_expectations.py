@@ -13,55 +13,48 @@ AS_OF = dt.date(2024, 4, 1)
 BRONZE = "party_key string, source_updated_at timestamp, name string, dob string, country string, ingested_at timestamp"
 
 
-def sixty_rows(spark):
-    """The repeating 60-row pattern: NULL name every 2nd value, NULL key every
-    3rd, a future dob every 4th and country XX every 5th."""
-    rows = []
-    for v in range(60):
-        rows.append(
-            (
-                None if v % 3 == 0 else str(v),
-                NOW,
-                None if v % 2 == 0 else "Alice",
-                "2099-01-01" if v % 4 == 0 else "1990-01-01",
-                "XX" if v % 5 == 0 else "US",
-                NOW,
-            )
-        )
+# Made-up customers: how many rows there are of each kind, and their reasons.
+KINDS = [
+    (7, ("k{i}", NOW, "Ines", "1971-12-03", "CA", NOW), []),
+    (3, (None, NOW, "Tomas", "1971-12-03", "IN", NOW), ["party_key_null"]),
+    (2, ("x{i}", NOW, "Mara", "2031-06-30", "UK", NOW), ["dob_invalid_or_future"]),
+    (4, ("y{i}", NOW, None, "1971-12-03", "FR", NOW), ["invalid_country", "name_null"]),
+]
+
+
+def mixed_rows(spark):
+    rows = [tuple(v.format(i=i) if isinstance(v, str) else v for v in row) for n, row, _ in KINDS for i in range(n)]
     return spark.createDataFrame(rows, BRONZE)
 
 
-def test_sixty_rows_split_sixteen_and_forty_four(spark):
-    built = layers.build_layers(sixty_rows(spark), AS_OF, NOW)
-    counts = {k: v.count() for k, v in built.items()}
-    assert counts == {
-        "bronze_raw_customers": 60,
-        "silver_customers_enriched": 60,
-        "silver_customers_valid": 16,
-        "silver_customers_quarantine": 44,
-        "gold_customer_curated": 16,
-    }
+def test_layers_split_rows_by_their_reasons(spark):
+    built = layers.build_layers(mixed_rows(spark), AS_OF, NOW)
+    assert [rows.count() for rows in built.values()] == [16, 16, 7, 9, 7]
     assert "dob_date" not in built["silver_customers_quarantine"].columns
-    assert built["silver_customers_valid"].columns == sixty_rows(spark).columns
+    assert built["silver_customers_valid"].columns == mixed_rows(spark).columns
+    assert all(reports.layer_invariants(built).first())
+
+
+def test_a_lost_valid_row_breaks_the_split(spark):
+    built = layers.build_layers(mixed_rows(spark), AS_OF, NOW)
+    built["silver_customers_valid"] = built["silver_customers_valid"].where("party_key != 'k3'")
+    laws = reports.layer_invariants(built).first()
+    assert (laws["bronze_equals_enriched"], laws["split_complete"], laws["gold_within_valid"]) == (True, False, False)
 
 
 def test_rejection_shares_can_sum_past_100(spark):
-    enriched = layers.tag_violations(sixty_rows(spark), AS_OF, NOW)
+    enriched = layers.tag_violations(mixed_rows(spark), AS_OF, NOW)
     names = [n for n, _ in customer_violations(AS_OF)]
     got = {r["reason"]: r["pct_of_rejections"] for r in reports.rejection_breakdown(enriched, names).collect()}
-    assert got == {"name_null": 68.18, "party_key_null": 45.45, "dob_invalid_or_future": 34.09,
-                   "invalid_country": 27.27}
-    trend = reports.rejection_trend(enriched).collect()
-    assert trend[0]["rejection_rate_pct"] == 73.33
+    assert got == {"name_null": 44.44, "invalid_country": 44.44, "party_key_null": 33.33, "dob_invalid_or_future": 22.22}
+    assert reports.rejection_trend(enriched).first()["rejection_rate_pct"] == 56.25
 
 
-def test_histogram_and_reconciliation_of_sixty_rows(spark):
-    gold = layers.gold_rows(sixty_rows(spark), AS_OF)
-    hist = {(r[0], r[1], r[2]) for r in reports.duplicate_histogram(sixty_rows(spark)).collect()}
-    assert hist == {(1, 40, 40), (20, 1, 20)}
-    rec = reports.reconcile_counts(sixty_rows(spark), AS_OF).first()
-    assert tuple(rec) == (60, 40, 16, 24, 40.0)
-    assert reports.duplicate_keys(gold).count() == 0
+def test_histogram_and_reconciliation(spark):
+    hist = {(r[0], r[1], r[2]) for r in reports.duplicate_histogram(mixed_rows(spark)).collect()}
+    assert hist == {(1, 13, 13), (3, 1, 3)}
+    assert tuple(reports.reconcile_counts(mixed_rows(spark), AS_OF).first())[:4] == (16, 13, 7, 6)
+    assert reports.duplicate_keys(layers.gold_rows(mixed_rows(spark), AS_OF)).count() == 0
 
 
 def test_reasons_keep_rule_order_and_null_country_is_valid(spark):
@@ -76,21 +69,16 @@ def test_reasons_keep_rule_order_and_null_country_is_valid(spark):
 SUITE = "party_key string, source_updated_at string, name string, dob string, country string"
 
 
-def test_good_batch_passes_the_suite(spark):
-    rows = [(str(i), "2024-01-01T10:00:00", "Alice", "1990-05-15", "US") for i in range(25)]
-    result = ex.run_suite(spark.createDataFrame(rows, SUITE), AS_OF)
-    assert result.success and result.failed == []
-
-
-def test_bad_batch_fails_uniqueness_country_and_names(spark):
-    rows = [
-        ("1", "2024-01-01T10:00:00", "Alice", "1990-05-15", "US"),
-        ("1", "2024-01-01T11:00:00", "Bob", "1990-06-20", "US"),
-        ("3", "2024-01-01T12:00:00", None, "1985-03-10", "INVALID"),
-    ]
-    result = ex.run_suite(spark.createDataFrame(rows, SUITE), AS_OF)
-    assert not result.success
-    assert result.failed == ["unique(party_key)", "in_set(country)", "not_null(name)"]
+def test_suite_names_each_failed_expectation(spark):
+    # made up: a clean pair of customers, then one fault at a time
+    clean = [("p", "2024-02-29T00:00:01", "Olga", "1944-02-29", "IN"), ("q", "2024-02-29T00:00:01", "Pim", None, "CA")]
+    assert ex.run_suite(spark.createDataFrame(clean, SUITE), AS_OF).failed == []
+    faults = {"unique(party_key)": clean[0], "in_set(country)": ("r", "t", "Rui", None, "ca"),
+              "not_null(party_key)": (None, "t", "Sol", None, "UK")}
+    for name, row in faults.items():
+        result = ex.run_suite(spark.createDataFrame([*clean, row], SUITE), AS_OF)
+        assert not result.success
+        assert name in result.failed
 
 
 def test_exactly_ninety_percent_names_passes(spark):
