@@ -16,7 +16,6 @@ every pair of chunks is compared.
 from __future__ import annotations
 
 from collections.abc import Iterator
-from functools import cache
 
 import numpy as np
 import pyarrow as pa
@@ -24,12 +23,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quayside.llm.components import connected_components
-from quayside.llm.tables import KeyFilter, ship_package, store
+from quayside.llm.tables import KeyFilter, parts_of, ship_package, store
 
 WORDS = 4
 PERCENT = 85
 CHUNK_SHINGLES = 4_000_000
-MAX_WORDS_KNOWN = 1_000_000
+MAX_WORDS_KNOWN = 300_000
 
 _FACTORS = np.array([0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9, 0x27D4EB2F165667C5,
                      0x85EBCA77C2B2AE63, 0xD6E8FEB86659FD93, 0xA0761D6478BD642F, 0xE7037ED1A0B428DB], dtype=np.uint64)
@@ -45,21 +44,15 @@ class _WordHashes(dict):
         return value
 
 
-@cache
-def _word_hashes() -> _WordHashes:
-    return _WordHashes()
-
-
 def _mixed(x: np.ndarray) -> np.ndarray:
     x = (x ^ (x >> np.uint64(32))) * np.uint64(0xD6E8FEB86659FD93)
     return x ^ (x >> np.uint64(29))
 
 
-def shingle_set(text: str | None, width: int = WORDS) -> np.ndarray:
+def shingle_set(text: str | None, known: _WordHashes, width: int = WORDS) -> np.ndarray:
     """Sorted hashes of the distinct ``width``-word shingles of a text, A-Z in
     lower case. A text with fewer words is one shingle, one without is empty."""
     words = (text or "").encode().lower().split()
-    known = _word_hashes()
     if len(known) > MAX_WORDS_KNOWN:
         known.clear()
     hashes = np.fromiter(map(known.__getitem__, words), dtype=np.uint64, count=len(words))
@@ -153,8 +146,9 @@ def similar_documents(docs: DataFrame, width: int = WORDS, percent: int = PERCEN
     bands = size_bands(percent)
 
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            sets = [shingle_set(t, width) for t in batch["text"].to_pylist()]
+        known = _WordHashes()
+        for batch in parts_of(batches):
+            sets = [shingle_set(t, known, width) for t in batch["text"].to_pylist()]
             node = np.array([_mixed(s.sum(keepdims=True) + np.uint64(len(s)))[0] if len(s) else 0 for s in sets], dtype=np.uint64)
             signs = [signatures(s, bands, percent) for s in sets]
             borders = np.cumsum([0, *map(len, signs)], dtype=np.int32)
@@ -221,9 +215,10 @@ def _exact_links(keyed: DataFrame, members: DataFrame, width: int, percent: int,
     candidate = KeyFilter(members.select(F.col("text_key").alias("key")))
 
     def shingles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        known = _WordHashes()
+        for batch in parts_of(batches):
             chosen = batch.filter(candidate(batch["text_key"]))
-            sets = [shingle_set(t, width) for t in chosen["text"].to_pylist()]
+            sets = [shingle_set(t, known, width) for t in chosen["text"].to_pylist()]
             borders = np.cumsum([0, *map(len, sets)], dtype=np.int32)
             yield pa.record_batch({"key": chosen["text_key"], "items": pa.ListArray.from_arrays(
                 pa.array(borders), pa.array(np.concatenate([np.zeros(0, np.uint64), *sets]).view(np.int64)))})

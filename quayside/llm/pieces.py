@@ -15,8 +15,8 @@ from itertools import chain
 import numpy as np
 import pyarrow as pa
 
-# A cache above this many pieces starts anew; results do not depend on it.
-MAX_PIECES = 1_000_000
+# A cache above this many pieces drops the rare ones; results do not depend on it.
+MAX_PIECES = 400_000
 BYTES_AS_CHARACTERS = "latin-1"
 
 # All ids in a row, and the borders of the encoded items in it.
@@ -63,17 +63,26 @@ class PieceEncoder:
 
     def __init__(self, encode_new: Callable[[list[str]], Encoded]):
         self.encode_new = encode_new
-        self._reset()
-
-    def _reset(self) -> None:
         self.index: dict[str, int] = {}
         self.ids = np.zeros(0, dtype=np.int32)
         self.borders = np.zeros(1, dtype=np.int64)
+        self.uses = np.zeros(0, dtype=np.int32)
+
+    def _drop_rare(self) -> None:
+        """Keep the pieces that most calls needed, half the cache at most."""
+        often = np.argsort(-self.uses, kind="stable")[:MAX_PIECES // 2]
+        often = np.sort(often[self.uses[often] > 1])
+        pieces = list(self.index)
+        self.index = {pieces[i]: n for n, i in enumerate(often.tolist())}
+        lengths = np.diff(self.borders)[often]
+        ends = np.concatenate([[0], np.cumsum(lengths)])
+        self.ids = self.ids[np.repeat(self.borders[often] - ends[:-1], lengths) + np.arange(ends[-1])]
+        self.borders, self.uses = ends, np.ones(len(often), dtype=np.int32)
 
     def encode(self, texts: pa.ListArray) -> Encoded:
         """Encode texts given as lists of pieces."""
         if len(self.index) > MAX_PIECES:
-            self._reset()
+            self._drop_rare()
         pieces = texts.flatten().dictionary_encode()
         distinct = pieces.dictionary.to_pylist()
         new = [p for p in distinct if p not in self.index]
@@ -82,7 +91,9 @@ class PieceEncoder:
             ids, borders = self.encode_new(new)
             self.ids = np.concatenate([self.ids, ids])
             self.borders = np.concatenate([self.borders, borders[1:] + self.borders[-1]])
+            self.uses = np.concatenate([self.uses, np.zeros(len(new), dtype=np.int32)])
         known = np.fromiter(map(self.index.__getitem__, distinct), dtype=np.int64, count=len(distinct))
+        self.uses[known] += 1
         at = known[pieces.indices.to_numpy()]
         starts = self.borders[at]
         lengths = self.borders[at + 1] - starts

@@ -5,6 +5,7 @@ from __future__ import annotations
 
 import tempfile
 import zipfile
+from collections.abc import Iterator
 from pathlib import Path
 
 import numpy as np
@@ -46,6 +47,13 @@ def ship_package(spark: SparkSession) -> None:
 _shipped: set[str] = set()
 
 
+def parts_of(batches: Iterator[pa.RecordBatch], rows: int = 1_000) -> Iterator[pa.RecordBatch]:
+    """Smaller batches, to hold fewer texts at once."""
+    for batch in batches:
+        for first in range(0, len(batch), rows):
+            yield batch.slice(first, rows)
+
+
 class KeyFilter:
     """Tells in tasks which keys may be in a table: a bitmap of fixed size,
     whatever the number of keys. All keys of the table pass; the more keys it
