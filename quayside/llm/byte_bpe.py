@@ -26,7 +26,7 @@ from quayside.llm.tables import ship_package
 
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 WORD_OR_GAP = re.compile(r" ?[^ \t\n\r]+|[ \t\n\r]+(?![^ \t\n\r])|[ \t\n\r]+")
-TEXTS_AT_ONCE = 1_000
+TEXTS_AT_ONCE = 500
 
 
 def read_ranks(path: str) -> list[bytes]:

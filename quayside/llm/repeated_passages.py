@@ -39,7 +39,7 @@ LENGTH = 200
 GRAM = 32
 BLOCK_BYTES = 400_000
 WIDE_ANCHOR = 20_000
-BYTES_AT_ONCE = 1_000_000
+BYTES_AT_ONCE = 500_000
 
 _STEP = np.uint64(0x9E3779B97F4A7C15)
 

@@ -47,11 +47,12 @@ def ship_package(spark: SparkSession) -> None:
 _shipped: set[str] = set()
 
 
-def parts_of(batches: Iterator[pa.RecordBatch], rows: int = 1_000) -> Iterator[pa.RecordBatch]:
+def parts_of(batches: Iterator[pa.RecordBatch], rows: int = 500) -> Iterator[pa.RecordBatch]:
     """Smaller batches, to hold fewer texts at once."""
     for batch in batches:
         for first in range(0, len(batch), rows):
             yield batch.slice(first, rows)
+    pa.default_memory_pool().release_unused()
 
 
 class KeyFilter:
