@@ -30,7 +30,6 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType
 from pyspark.sql.window import Window
 
 from quayside.llm.tables import KeyFilter, ship_package, store
@@ -262,31 +261,21 @@ def _repeated_in(rows: list[tuple[int, int, int, bytes]], length: int) -> pa.Rec
         "count": pa.array((last - first).astype(np.int32))})
 
 
-def remove_repeated(docs: DataFrame, length: int = LENGTH, wide_anchor: int = WIDE_ANCHOR) -> DataFrame:
-    """Add what is left of every text when repeated passages are removed.
-
-    New columns (an input column of the same name is replaced): ``n_bytes`` of
-    the text in UTF-8, ``n_removed``, ``n_spans`` (maximal removed runs) and
-    ``kept_bytes``. Passages are judged on the input, copies in the same text
-    and overlaps included; matches never cross texts. Null texts count as
-    empty. Repeated rows are copies of each other.
-    """
+def _kept_parts(docs: DataFrame, own: list[str], length: int, wide_anchor: int, readable: bool = False) -> DataFrame:
+    """The columns ``own`` and ``__left``: ``n_removed``, ``n_spans`` and what
+    is kept of ``text``. That is bytes, or, if ``readable``, a string without
+    characters that a cut left incomplete."""
     ship_package(docs.sparkSession)
-    added = ["n_bytes", "n_removed", "n_spans", "kept_bytes"]
-    own = [c for c in docs.columns if c.lower() not in added]
     keyed = docs.select(*own, F.xxhash64("text").alias("__key"))
     ranges = repeated_ranges(keyed.select("text", F.col("__key").alias("text_key")), length, wide_anchor)
     by_text = ranges.distinct().groupBy("text_key").agg(F.collect_list(F.struct("start", "count")).alias("__ranges"))
 
-    @F.pandas_udf("n_removed long, n_spans long, kept_bytes binary")
+    @F.pandas_udf(f"n_removed long, n_spans long, kept {'string' if readable else 'binary'}")
     def strip(texts: pd.Series, ranges: pd.Series) -> pd.DataFrame:
         out = []
         for text, own in zip(texts, ranges, strict=True):
             data = text.encode() if text else b""
-            if own is None:
-                out.append((0, 0, data))
-                continue
-            spans = sorted((r["start"], r["start"] + r["count"] + length - 1) for r in own)
+            spans = sorted((r["start"], r["start"] + r["count"] + length - 1) for r in ([] if own is None else own))
             kept, end, removed, n = [], 0, 0, 0
             for a, b in spans:
                 if a > end or not n:
@@ -295,20 +284,30 @@ def remove_repeated(docs: DataFrame, length: int = LENGTH, wide_anchor: int = WI
                     end = a
                 removed += max(0, b - end)
                 end = max(end, b)
-            out.append((removed, n, b"".join([*kept, data[end:]])))
-        return pd.DataFrame(out, columns=["n_removed", "n_spans", "kept_bytes"])
+            left = b"".join([*kept, data[end:]])
+            out.append((removed, n, left.decode("utf-8", "ignore") if readable else left))
+        return pd.DataFrame(out, columns=["n_removed", "n_spans", "kept"])
 
-    return keyed.join(by_text, F.col("__key") == F.col("text_key"), "left").withColumn("__left", strip("text", "__ranges")).select(
-        *own, F.coalesce(F.octet_length("text"), F.lit(0)).cast("long").alias("n_bytes"), "__left.*")
+    return keyed.join(by_text, F.col("__key") == F.col("text_key"), "left").select(*own, strip("text", "__ranges").alias("__left"))
 
 
-@F.pandas_udf(StringType())
-def _readable(data: pd.Series) -> pd.Series:
-    """Bytes as text, without characters that a cut left incomplete."""
-    return data.map(lambda b: b.decode("utf-8", "ignore"))
+def remove_repeated(docs: DataFrame, length: int = LENGTH, wide_anchor: int = WIDE_ANCHOR) -> DataFrame:
+    """Add what is left of every text when repeated passages are removed.
+
+    New columns (an input column of the same name is replaced): ``n_bytes`` of
+    the text in UTF-8, ``n_removed``, ``n_spans`` (maximal removed runs) and
+    ``kept_bytes``. Passages are judged on the input, copies in the same text
+    and overlaps included; matches never cross texts. Null texts count as
+    empty. Repeated rows are copies of each other.
+    """
+    own = [c for c in docs.columns if c.lower() not in ("n_bytes", "n_removed", "n_spans", "kept_bytes")]
+    return _kept_parts(docs, own, length, wide_anchor).select(
+        *own, F.coalesce(F.octet_length("text"), F.lit(0)).cast("long").alias("n_bytes"), "__left.n_removed",
+        "__left.n_spans", F.col("__left.kept").alias("kept_bytes"))
 
 
 def drop_repeated(docs: DataFrame, length: int = LENGTH) -> DataFrame:
     """The documents with repeated passages cut out of ``text``."""
-    left = remove_repeated(docs.select(F.struct(*docs.columns).alias("__row"), "text"), length)
-    return left.select(*[_readable("kept_bytes").alias(c) if c == "text" else F.col("__row")[c].alias(c) for c in docs.columns])
+    rows = docs.select(F.struct(*docs.columns).alias("__row"), "text")
+    left = _kept_parts(rows, rows.columns, length, WIDE_ANCHOR, readable=True)
+    return left.select(*[F.col("__left.kept").alias(c) if c == "text" else F.col("__row")[c].alias(c) for c in docs.columns])

@@ -17,6 +17,9 @@ import quayside
 
 from quayside.session import work_path
 
+BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+BATCH_BYTES = 8 << 20
+
 
 def store(df: DataFrame, label: str) -> DataFrame:
     """Write an intermediate table once and read it back.
@@ -31,7 +34,13 @@ def store(df: DataFrame, label: str) -> DataFrame:
 
 def ship_package(spark: SparkSession) -> None:
     """Send this package to the Python workers, once per application, so that
-    it need not be installed on the executors."""
+    it need not be installed on the executors.
+
+    Also bounds what a worker is handed at once by bytes: rows alone don't,
+    with texts of any length. A bound that the session already has stays.
+    """
+    if BATCH_SETTING not in spark.conf.getAll:
+        spark.conf.set(BATCH_SETTING, BATCH_BYTES)
     context = spark.sparkContext
     if context.applicationId in _shipped:
         return
