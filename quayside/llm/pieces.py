@@ -9,6 +9,7 @@ ones are split by the tokenizer's own pattern.
 
 from __future__ import annotations
 
+import os
 from collections.abc import Callable
 from itertools import chain
 
@@ -39,6 +40,8 @@ def model_encoder(model: object, word_end: str = "") -> Callable[[list[str]], En
     """
     from tokenizers import Tokenizer
 
+    # the tasks of an executor share its cores already; threads of each would also hold memory of their own
+    os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
     tokenizer, shown = Tokenizer(model), dict(enumerate(byte_characters()))
     last = np.zeros(tokenizer.get_vocab_size(), dtype=bool)
     if word_end:

@@ -9,7 +9,6 @@ offset inside its file plus the ids of all files before it.
 
 from __future__ import annotations
 
-import os
 import unicodedata
 import zlib
 from collections.abc import Iterator
@@ -24,7 +23,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from quayside.llm.pieces import Encoded, PieceEncoder, model_encoder, piece_lists
-from quayside.llm.tables import ship_package
+from quayside.llm.tables import parts_of, ship_package
 
 FILE_SCHEMA = "doc_id long, part int, part_start long, n_tokens long, ids array<int>"
 TEXTS_AT_ONCE = 2_000
@@ -46,25 +45,33 @@ def word_encoder(path: str) -> PieceEncoder:
 
     tokenizer = Tokenizer.from_file(path)
     names = [t.content for t in tokenizer.get_added_tokens_decoder().values()]
-    by_model, find = model_encoder(tokenizer.model, "</w>"), regex.compile(PATTERN).findall
+    by_model = model_encoder(tokenizer.model, "</w>")
+    find, find_lines = regex.compile(PATTERN).findall, regex.compile(PATTERN + r"|\n").findall
 
-    def split(word: str) -> list[str]:
-        if any(n in word for n in names):
-            return [word]
+    def lowered(text: str) -> str:
         # a capital sigma has one lower-case form here, wherever it stands
-        return find(unicodedata.normalize("NFC", word).replace("\u03a3", "\u03c3").lower())
+        return unicodedata.normalize("NFC", text).replace("\u03a3", "\u03c3").lower()
+
+    def split(words: list[str]) -> pa.ListArray:
+        whole = "\n".join(words)
+        if any(n in whole for n in names):
+            return piece_lists([[w] if any(n in w for n in names) else find(lowered(w)) for w in words])
+        # one search for all words; the line feeds between them come back as pieces
+        found = pa.array(find_lines(lowered(whole)), pa.string())
+        border = pc.equal(found, "\n")
+        ends = np.append(np.flatnonzero(border.to_numpy(zero_copy_only=False)), len(found)) - np.arange(len(words))
+        return pa.ListArray.from_arrays(pa.array(np.append(0, ends), pa.int32()), found.filter(pc.invert(border)))
 
     def encode_parts(parts: list[str]) -> Encoded:
-        named = [any(n in p for n in names) for p in parts]
-        ids, borders = by_model(parts)
-        if not any(named):
-            return ids, borders
-        each = [tokenizer.encode(p, add_special_tokens=False).ids if own else ids[a:b].tolist()
-                for p, own, a, b in zip(parts, named, borders[:-1], borders[1:], strict=True)]
+        whole = "\n".join(parts)
+        if not any(n in whole for n in names):
+            return by_model(parts)
+        each = [tokenizer.encode(p, add_special_tokens=False).ids if any(n in p for n in names)
+                else by_model([p])[0].tolist() for p in parts]
         return np.array([i for e in each for i in e], dtype=np.int32), np.cumsum([0, *map(len, each)])
 
     parts = PieceEncoder(encode_parts)
-    return PieceEncoder(lambda words: parts.encode(piece_lists([split(w) for w in words])))
+    return PieceEncoder(lambda words: parts.encode(split(words)))
 
 
 def write_tokens(docs: DataFrame, path: str, tokenizer: str, end_id: int = 2) -> None:
@@ -75,20 +82,17 @@ def write_tokens(docs: DataFrame, path: str, tokenizer: str, end_id: int = 2) ->
     empty, null ids sort first, and rows of equal id are ordered by text.
     """
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         encoder, part, done = word_encoder(tokenizer), TaskContext.get().partitionId(), 0
-        for whole in batches:
-            for first in range(0, len(whole), TEXTS_AT_ONCE):
-                batch = whole.slice(first, TEXTS_AT_ONCE)
-                text = pc.replace_substring(pc.fill_null(batch["text"], ""), "\n", " ")
-                ids, ends = encoder.encode(pc.split_pattern(text, " "))
-                ids = np.insert(ids, ends[1:], end_id)
-                ends = ends + np.arange(len(ends))
-                yield pa.record_batch({
-                    "doc_id": batch["doc_id"], "part": pa.array(np.full(len(batch), part, dtype=np.int32)),
-                    "part_start": pa.array(done + ends[:-1]), "n_tokens": pa.array(np.diff(ends)),
-                    "ids": pa.ListArray.from_arrays(pa.array(ends.astype(np.int32)), pa.array(ids.astype(np.int32)))})
-                done += int(ends[-1])
+        for batch in parts_of(batches, TEXTS_AT_ONCE):
+            text = pc.replace_substring(pc.fill_null(batch["text"], ""), "\n", " ")
+            ids, ends = encoder.encode(pc.split_pattern(text, " "))
+            ids = np.insert(ids, ends[1:], end_id)
+            ends = ends + np.arange(len(ends))
+            yield pa.record_batch({
+                "doc_id": batch["doc_id"], "part": pa.array(np.full(len(batch), part, dtype=np.int32)),
+                "part_start": pa.array(done + ends[:-1]), "n_tokens": pa.array(np.diff(ends)),
+                "ids": pa.ListArray.from_arrays(pa.array(ends.astype(np.int32)), pa.array(ids.astype(np.int32)))})
+            done += int(ends[-1])
 
     ship_package(docs.sparkSession)
     rows = docs.select(F.col("doc_id").cast("long"), "text", F.xxhash64("text").alias("__text"))
