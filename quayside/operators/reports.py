@@ -49,7 +49,12 @@ def duplicate_details(
     detail: Sequence[str] = ("name", "country", "source_updated_at", "ingested_at", "is_deleted"),
 ) -> DataFrame:
     """Every row of each non-NULL key occurring more than once, with the
-    key's copy count, distinct business times and time range."""
+    key's copy count, distinct business times and time range.
+
+    Keys holding over a thousandth of all rows (under a thousand keys, however
+    large the table) are joined by broadcast, so their rows never meet in one
+    task; the rows of all other keys are shuffled.
+    """
     keyed = raw.filter(F.col(key).isNotNull())
     stats = (
         keyed.groupBy(key)
@@ -61,7 +66,13 @@ def duplicate_details(
         )
         .filter(F.col("record_count") > 1)
     )
-    joined = keyed.select(key, *detail).join(stats, key, "inner")
+    total = keyed.agg(F.count(F.lit(1)).alias("_total"))
+    is_hot = F.col("record_count") * 1000 > F.col("_total")
+    marked = stats.crossJoin(F.broadcast(total))  # one row
+    hot = F.broadcast(marked.filter(is_hot).drop("_total"))
+    rows = keyed.select(key, *dict.fromkeys(c for c in detail if c != key))
+    cold = rows.join(F.broadcast(marked.filter(is_hot).select(key)), key, "left_anti")
+    joined = rows.join(hot, key).unionByName(cold.join(marked.filter(~is_hot).drop("_total"), key))
     return joined.select(
         key, "record_count", "distinct_timestamps", "earliest_update", "latest_update", *detail
     ).orderBy(F.col("record_count").desc(), F.col(key).asc(), F.col(time).desc())

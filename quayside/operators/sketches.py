@@ -1,8 +1,8 @@
 """Approximate statistics that stay cheap at any scale.
 
-Distinct keys use mergeable HyperLogLog sketches (``hll_sketch_agg``): a day's
-sketch is a few kilobytes whatever the number of keys, and sketches of parts
-union to the sketch of the whole. Lag percentiles use ``percentile_approx``
+Distinct keys use mergeable theta sketches: a day's sketch has a bounded size
+whatever the number of keys, and sketches of parts union to the same estimate
+as one pass over the whole. Lag percentiles use ``percentile_approx``
 (a mergeable quantile summary with a rank error of ``1 / accuracy``).
 """
 
@@ -13,29 +13,34 @@ from pyspark.sql import functions as F
 
 
 def distinct_key_sketches(df: DataFrame, key: str = "party_key", time: str = "source_updated_at",
-                          lg_config_k: int = 14) -> DataFrame:
-    """One HLL sketch of the keys per business day (binary, mergeable)."""
+                          lg_entries: int = 14) -> DataFrame:
+    """One sketch of the keys per business day (binary, mergeable)."""
     rows = df.filter(F.col(key).isNotNull() & F.col(time).isNotNull())
     return rows.groupBy(F.to_date(time).alias("update_date")).agg(
-        F.hll_sketch_agg(F.col(key), lg_config_k).alias("sketch")
+        F.theta_sketch_agg(F.col(key), lg_entries).alias("sketch")
     )
 
 
-def merge_sketches(*parts: DataFrame) -> DataFrame:
+def merge_sketches(*parts: DataFrame, lg_entries: int = 14) -> DataFrame:
     """Union per-day sketches computed over separate parts of the input."""
     union = parts[0]
     for p in parts[1:]:
         union = union.unionByName(p)
-    return union.groupBy("update_date").agg(F.hll_union_agg("sketch").alias("sketch"))
+    return union.groupBy("update_date").agg(F.theta_union_agg("sketch", lg_entries).alias("sketch"))
 
 
 def approx_distinct_keys_by_day(df: DataFrame, key: str = "party_key", time: str = "source_updated_at",
-                                lg_config_k: int = 14) -> DataFrame:
+                                lg_entries: int = 14) -> DataFrame:
     """Estimated distinct keys per business day (relative standard error
     about 0.8% at the default sketch size; exact for small days)."""
-    sketches = distinct_key_sketches(df, key, time, lg_config_k)
-    return sketches.select(
-        "update_date", F.hll_sketch_estimate("sketch").cast("double").alias("approx_distinct_keys")
+    return distinct_key_estimates(merge_sketches(distinct_key_sketches(df, key, time, lg_entries), lg_entries=lg_entries))
+
+
+def distinct_key_estimates(merged: DataFrame) -> DataFrame:
+    """Estimates from sketches that went through ``merge_sketches``, which makes
+    them independent of how the input was split."""
+    return merged.select(
+        "update_date", F.theta_sketch_estimate("sketch").cast("double").alias("approx_distinct_keys")
     ).orderBy("update_date")
 
 

@@ -64,14 +64,14 @@ def bulk_ingest(
     lines: DataFrame,
     raw_path: str,
     load_id: str,
-    num_files: int = 8,
+    num_files: int | None = None,
 ) -> BulkLoad:
     """Load CSV deliveries against the declared schema into the raw table.
 
     Each delivery file is a unit: one malformed record rejects the whole
-    file. Accepted records are appended as ``num_files`` evenly filled files
-    under the load id, so a rerun replaces rather than duplicates. Fails when
-    nothing loads.
+    file. Accepted records are appended as evenly filled files (``num_files``,
+    or as many as their size asks for) under the load id, so a rerun replaces
+    rather than duplicates. Fails when nothing loads.
     """
     parsed = feed.parse_lines(lines, FEED_SCHEMA)
     verdicts = materialize(feed.file_verdicts(parsed), "feed-verdicts")
@@ -100,7 +100,7 @@ def csv_quarantine_load(
     good = parsed.filter(F.col("reason").isNull()).select(*FEED_SCHEMA.fieldNames(), "file_name", "line_no")
     bad = parsed.filter(F.col("reason").isNotNull()).select("file_name", "line_no", "line", "reason")
     writers.append_balanced(good, raw_path, load_id)
-    writers.append_balanced(bad, quarantine_path, load_id, num_files=1)
+    writers.append_balanced(bad, quarantine_path, load_id)
     stored = spark.read.schema(bad.schema.add("load_id", "string")).parquet(quarantine_path)
     return stored.filter(F.col("load_id") == load_id).drop("load_id")
 
@@ -131,12 +131,14 @@ def daily_ingest(
     Reads only the run date's folder; a missing folder ends the run
     successfully with nothing written. A first load writes the stamped drop as
     it is, partitioned by ``ingestion_date``; later loads upsert the reduced
-    drop on ``(client_id, ingestion_date)``. Reports source and target counts.
+    drop on ``(client_id, ingestion_date)``. Reports source and target counts,
+    also of a day without a drop.
     """
     drop = scan_run_date(spark, drops_root, run_date)
     if drop is None:
         log.info("no drop for %s: nothing to do", run_date)
-        return DailyRun(None, 0, 0)
+        held = spark.read.parquet(target_path).count() if path_exists(spark, target_path) else 0
+        return DailyRun(None, 0, held)
     stamped = stamp_run_metadata(drop.select(*SNAPSHOT_COLUMNS), run_date, run_id, ingestion_ts)
     if not path_exists(spark, target_path):
         writers.write_partitioned(stamped, target_path, "ingestion_date")
@@ -195,22 +197,33 @@ def backfill(
         "run_id",
     )
     stamped = materialize(stamped, "backfill-rows")
+    held = _rows_by_day(writers.read_partitioned(spark, target_path, stamped.schema), "held") if path_exists(
+        spark, target_path) else spark.createDataFrame([], "day string, held long")
+    held = materialize(held, "backfill-held")  # a row per day, before the table changes
     upsert.upsert_partition(spark, stamped, target_path, ["client_id"], "ingestion_date")
     target = writers.read_partitioned(spark, target_path, stamped.schema)
 
-    per_day = stamped.groupBy(F.col("ingestion_date").alias("day")).agg(F.count(F.lit(1)).alias("rows"))
+    per_day = _rows_by_day(stamped, "rows").join(_rows_by_day(target, "after"), "day").join(held, "day", "left").withColumn(
+        "added", F.col("after") - F.coalesce("held", F.lit(0)))
+    before = held.agg(F.coalesce(F.sum("held"), F.lit(0)).alias("before"))  # one row
     order = Window.orderBy("requested_at", "run_id")
     first_of_day = F.row_number().over(Window.partitionBy("run_date").orderBy("requested_at", "run_id")) == 1
     per_run = (
         chosen.join(per_day, F.date_format("run_date", "yyyy-MM-dd") == F.col("day"), "left")
         .withColumn("source_count", F.coalesce(F.col("rows"), F.lit(0)).cast("long"))
-        .withColumn("_new", F.when(first_of_day, F.col("source_count")).otherwise(F.lit(0)))
-        .withColumn("target_total_count", F.sum("_new").over(order.rowsBetween(Window.unboundedPreceding, 0)))
+        .withColumn("_new", F.when(first_of_day, F.coalesce("added", F.lit(0))).otherwise(F.lit(0)))
+        .crossJoin(F.broadcast(before))
+        .withColumn("target_total_count", F.col("before") + F.sum("_new").over(
+            order.rowsBetween(Window.unboundedPreceding, 0)))
         .select("run_id", "run_date", "source_count", "target_total_count")
     )
     return Backfill(target, per_run)
 
 
+def _rows_by_day(snapshots: DataFrame, name: str) -> DataFrame:
+    return snapshots.groupBy(F.col("ingestion_date").alias("day")).agg(F.count(F.lit(1)).alias(name))
+
+
 def quality_run(
     spark: SparkSession,
     changes: DataFrame,

@@ -22,6 +22,8 @@ from quayside.plans.sql_snippets import (
     utc_day_sql,
     violated_sql,
 )
+from quayside.session import work_path
+from quayside.sinks import writers
 from quayside.sources.tables import read_named
 
 AS_OF = dt.date(2024, 4, 1)
@@ -44,6 +46,13 @@ def _changes(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_named(spark, tables_dir, "party_changes")
 
 
+def _written(layer: DataFrame, name: str) -> DataFrame:
+    """Write a layer as a table and return its stored rows."""
+    path = work_path(layer.sparkSession, name)
+    writers.overwrite_table(layer, path)
+    return layer.sparkSession.read.schema(layer.schema).parquet(path)
+
+
 def daily_check_clock(arrival: str = "ingested_at", unknown_at: dt.datetime = UNKNOWN_ARRIVAL_CHECK) -> Column:
     """Check time of a row under daily runs: the run after its arrival day
     starts at the next UTC midnight; rows without an arrival time wait for
@@ -72,7 +81,9 @@ FROM party_changes
 
 
 def route_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return layers.route_quarantine(layers.tag_violations(_changes(spark, tables_dir), AS_OF, CHECK_TIME))
+    """Write the quarantine table; returns its rows with their reasons."""
+    tagged = layers.tag_violations(_changes(spark, tables_dir), AS_OF, CHECK_TIME)
+    return _written(layers.route_quarantine(tagged), "quarantine")
 
 
 ROUTE_QUARANTINE_SQL = f"""
@@ -83,14 +94,17 @@ FROM party_changes WHERE {violated_sql(_AS_OF_SQL)}
 
 
 def route_valid(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return layers.route_valid(layers.tag_violations(_changes(spark, tables_dir), AS_OF, CHECK_TIME))
+    """Write the table of rows that break no rule; returns its rows."""
+    tagged = layers.tag_violations(_changes(spark, tables_dir), AS_OF, CHECK_TIME)
+    return _written(layers.route_valid(tagged), "valid")
 
 
 ROUTE_VALID_SQL = f"SELECT {CHANGE_COLUMNS_SQL} FROM party_changes WHERE NOT {violated_sql(_AS_OF_SQL)}"
 
 
 def project_curated(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return layers.gold_rows(_changes(spark, tables_dir), AS_OF)
+    """Write the curated table; returns its rows."""
+    return _written(layers.gold_rows(_changes(spark, tables_dir), AS_OF), "curated")
 
 
 PROJECT_CURATED_SQL = (

@@ -25,13 +25,15 @@ log = logging.getLogger(__name__)
 TARGET_FILE_BYTES = 128 * MB
 
 
-def append_balanced(df: DataFrame, path: str, load_id: str, num_files: int = 8,
+def append_balanced(df: DataFrame, path: str, load_id: str, num_files: int | None = None,
                     load_col: str = "load_id") -> None:
-    """Append a load as ``num_files`` evenly filled files under
+    """Append a load as evenly filled files under
     ``<path>/<load_col>=<load_id>``; writing the same load id again replaces
     that load's files instead of adding to them, also when nothing is left to
-    write."""
-    replace_partition(df.repartition(num_files), path, load_col, load_id)
+    write. Without ``num_files`` the number of files follows the size of the
+    data (adaptive execution's advisory partition size)."""
+    even = df.hint("rebalance") if num_files is None else df.repartition(num_files)
+    replace_partition(even, path, load_col, load_id)
 
 
 def replace_partition(df: DataFrame, path: str, column: str, value: object) -> None:
@@ -94,8 +96,9 @@ def replace_staged(spark: SparkSession, df: DataFrame, path: str,
 
 def write_partitioned(df: DataFrame, path: str, partition_col: str = "ingestion_date",
                       mode: str = "append") -> None:
-    """Write with one folder per value of ``partition_col``."""
-    df.write.mode(mode).partitionBy(partition_col).parquet(path)
+    """Write with one folder per value of ``partition_col``. Rows are gathered
+    by value first, so a folder gets few files; a large value is split."""
+    df.hint("rebalance", partition_col).write.mode(mode).partitionBy(partition_col).parquet(path)
 
 
 def read_partitioned(spark: SparkSession, path: str, schema: StructType) -> DataFrame:

@@ -42,3 +42,9 @@ def read_named(spark: SparkSession, root: str, name: str) -> DataFrame:
     """
     ensure_utc(spark)
     return scan_table(spark, path=table_path(root, name))
+
+
+def stream_table(spark: SparkSession, path: str) -> DataFrame:
+    """A table that other jobs append to, read as a stream of its new files,
+    so that each layer can follow the one before it."""
+    return spark.readStream.schema(spark.read.parquet(path).schema).parquet(path)
