@@ -25,6 +25,8 @@ from quayside.llm.pieces import Encoded, PieceEncoder, byte_characters, model_en
 from quayside.llm.tables import parts_of, ship_package
 
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+# Pieces that each of two caches of a worker holds, some 150 bytes each.
+KNOWN_PIECES = 100_000
 WORD_OR_GAP = re.compile(r" ?[^ \t\n\r]+|[ \t\n\r]+(?![^ \t\n\r])|[ \t\n\r]+")
 
 
@@ -57,8 +59,8 @@ class ByteBPE:
         merges = [(show(t[:i]), show(t[i:])) for t in self.tokens for i in range(1, len(t))
                   if t[:i] in known and t[i:] in known]
         model = models.BPE({show(t): i for i, t in enumerate(self.tokens)}, merges, ignore_merges=True)
-        parts, find = PieceEncoder(model_encoder(model)), regex.compile(PATTERN).findall
-        self.encoder = PieceEncoder(lambda words: parts.encode(piece_lists([find(w) for w in words])))
+        parts, find = PieceEncoder(model_encoder(model), KNOWN_PIECES), regex.compile(PATTERN).findall
+        self.encoder = PieceEncoder(lambda words: parts.encode(piece_lists([find(w) for w in words])), KNOWN_PIECES)
         self.bytes = _Table(self.tokens)
         self.decimals = _Table([b"%d," % i for i in range(len(self.tokens))])
 
@@ -96,7 +98,7 @@ def encode_documents(docs: DataFrame, ranks: str) -> DataFrame:
     """
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         codec = load(ranks)
-        for batch in parts_of(batches):
+        for batch in parts_of(batches, 250):
             ids, borders = codec.encode(batch["text"])
             yield pa.record_batch({
                 "doc_id": batch["doc_id"],
@@ -112,7 +114,7 @@ def encoding_digests(docs: DataFrame, ranks: str) -> DataFrame:
     commas) and ``decoded_sha256`` (of the decoded bytes)."""
     def digest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         codec, sha = load(ranks), lambda data: hashlib.sha256(data).hexdigest()
-        for batch in parts_of(batches):
+        for batch in parts_of(batches, 250):
             ids, borders = codec.encode(batch["text"])
             yield pa.record_batch({
                 "doc_id": batch["doc_id"], "n_tokens": pa.array(np.diff(borders)),

@@ -16,7 +16,6 @@ from itertools import chain
 import numpy as np
 import pyarrow as pa
 
-# A cache above this many pieces drops the rare ones; results do not depend on it.
 MAX_PIECES = 400_000
 BYTES_AS_CHARACTERS = "latin-1"
 
@@ -62,10 +61,14 @@ def model_encoder(model: object, word_end: str = "") -> Callable[[list[str]], En
 
 
 class PieceEncoder:
-    """Remembers what ``encode_new`` returns for each piece."""
+    """Remembers what ``encode_new`` returns for each piece.
 
-    def __init__(self, encode_new: Callable[[list[str]], Encoded]):
-        self.encode_new = encode_new
+    A cache above ``most`` pieces drops the rare ones; results do not depend
+    on it.
+    """
+
+    def __init__(self, encode_new: Callable[[list[str]], Encoded], most: int = MAX_PIECES):
+        self.encode_new, self.most = encode_new, most
         self.index: dict[str, int] = {}
         self.ids = np.zeros(0, dtype=np.int32)
         self.borders = np.zeros(1, dtype=np.int64)
@@ -73,7 +76,7 @@ class PieceEncoder:
 
     def _drop_rare(self) -> None:
         """Keep the pieces that most calls needed, half the cache at most."""
-        often = np.argsort(-self.uses, kind="stable")[:MAX_PIECES // 2]
+        often = np.argsort(-self.uses, kind="stable")[:self.most // 2]
         often = np.sort(often[self.uses[often] > 1])
         pieces = list(self.index)
         self.index = {pieces[i]: n for n, i in enumerate(often.tolist())}
@@ -84,7 +87,7 @@ class PieceEncoder:
 
     def encode(self, texts: pa.ListArray) -> Encoded:
         """Encode texts given as lists of pieces."""
-        if len(self.index) > MAX_PIECES:
+        if len(self.index) > self.most:
             self._drop_rare()
         pieces = texts.flatten().dictionary_encode()
         distinct = pieces.dictionary.to_pylist()
