@@ -210,8 +210,9 @@ def _shared_signatures(described: DataFrame) -> DataFrame:
     return rows.repartition("signature").sortWithinPartitions("signature", "node").mapInArrow(edges, "a long, b long").distinct()
 
 
-def _exact_links(keyed: DataFrame, members: DataFrame, width: int, percent: int, chunk_shingles: int) -> DataFrame:
-    """Edges between sets of the proposed groups that exact links connect."""
+def _distinct_sets(keyed: DataFrame, members: DataFrame, width: int) -> DataFrame:
+    """Shingles (``items``) of the members' texts, one row per text (``key``)
+    however many documents hold it; few other texts may be among them."""
     candidate = KeyFilter(members.select(F.col("text_key").alias("key")))
 
     def shingles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -223,7 +224,13 @@ def _exact_links(keyed: DataFrame, members: DataFrame, width: int, percent: int,
             yield pa.record_batch({"key": chosen["text_key"], "items": pa.ListArray.from_arrays(
                 pa.array(borders), pa.array(np.concatenate([np.zeros(0, np.uint64), *sets]).view(np.int64)))})
 
-    items = keyed.select("text", "text_key").mapInArrow(shingles, "key long, items array<long>")
+    # copies merge within each task before any shuffle, and the join reuses this one
+    return keyed.select("text", "text_key").mapInArrow(shingles, "key long, items array<long>").dropDuplicates(["key"])
+
+
+def _exact_links(keyed: DataFrame, members: DataFrame, width: int, percent: int, chunk_shingles: int) -> DataFrame:
+    """Edges between sets of the proposed groups that exact links connect."""
+    items = _distinct_sets(keyed, members, width)
     chunks = members.groupBy("component").agg(F.ceil(F.sum("n_shingles") / chunk_shingles).cast("int").alias("chunks"))
     dealt = members.join(chunks, "component").withColumn("own", F.pmod(F.xxhash64("node"), F.col("chunks")).cast("int")).select(
         "component", "node", "text_key", "own", F.explode(F.sequence(F.lit(0), F.col("chunks") - 1)).alias("other"))

@@ -10,6 +10,7 @@ from itertools import combinations
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from quayside.llm import jaccard_join, license_scan, mixing, quality_rules, repeated_passages
 
@@ -100,6 +101,15 @@ def test_components_of_similar_documents(docs, rows, chunk):
     assert Counter(map(tuple, got)) == want
 
 
+def test_copies_are_compared_once(spark):
+    # made-up text with many copies and one edited variant
+    base = " ".join(f"word{i}" for i in range(100))
+    texts = spark.createDataFrame([(base,)] * 60 + [(base + " more",)], "text string").repartition(4)
+    keyed = texts.withColumn("text_key", F.xxhash64("text"))
+    sets = jaccard_join._distinct_sets(keyed, keyed.select("text_key").distinct(), 4).collect()
+    assert sorted(len(r["items"]) for r in sets) == [97, 98]
+
+
 @pytest.mark.parametrize("wide", [20_000, 1])
 def test_repeated_passages_go(docs, rows, wide):
     data, length = [(r[1] or "").encode() for r in rows], 200
