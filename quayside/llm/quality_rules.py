@@ -2,7 +2,7 @@
 
 Two histograms of every document are compared with those of its language by
 Jensen-Shannon distance: character classes, and the shares of the language's
-most common words. Symbol noise, shouting, word lists and endless repetition
+common words, without which no running text gets by. Symbol noise, shouting, word lists and endless repetition
 move one of them far from running prose. Documents too short for a stable
 histogram are not judged by divergence. The references are sums over all
 documents of a language, so they follow the corpus.
@@ -13,20 +13,30 @@ language) are aggregated, and texts are never shuffled.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quayside.llm.tables import store
 from quayside.llm.text import spaced
 
-# The most common words of running text, per language.
+# Common words of running text per language, the most common first.
 COMMON_WORDS = {
-    "en": ["the", "of", "and", "to", "in"],
-    "fr": ["de", "la", "le", "et", "les"],
-    "de": ["der", "die", "und", "in", "den"],
-    "es": ["de", "la", "que", "el", "en"],
+    "en": """the of and to in a is that for it was on with as be by at this from are or an not have he his you i but they
+        which we had were has their been its can will all would there if more when who one so no what about out up
+        into do than her she him my them some could other time only then your me now also our""".split(),
+    "fr": """de la le et les des en un du une à est que pour dans par qui il sur au plus pas ne ce avec se son sa sont ou
+        a aux elle été mais nous on cette ses comme vous je ils ont leur fait être y si tout même entre deux sans
+        aussi ces après où était bien peut très donc""".split(),
+    "de": """der die und in den von zu das mit sich des auf für ist im dem nicht ein eine als auch es an werden aus er
+        hat dass sie nach wird bei einer um am sind noch wie einem über einen so zum war haben nur oder aber vor zur
+        bis mehr durch man sein wurde ich wir kann wenn ihre was""".split(),
+    "es": """de la que el en y a los del se las por un para con no una su al es lo como más o pero sus le ha me si sin
+        sobre este ya entre cuando todo esta ser son dos también fue había era muy años hasta desde está mi porque
+        qué sólo han yo hay vez puede todos así nos ni parte tiene él uno donde""".split(),
 }
-N_COMMON = 5
+N_SINGLE = 5  # words with a bin of their own; the others share one
 
 # Character classes counted by pattern, none of them lower-case letters. The
 # bytes of characters beyond ASCII form another class, all other characters of
@@ -42,7 +52,8 @@ MEASURES = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words
 
 MIN_WORDS = 50
 MAX_CLASS_DISTANCE = 0.22
-MAX_WORD_DISTANCE = 0.25
+# A text without any common word lies at 0.32 or more, clean prose mostly below 0.15.
+MAX_WORD_DISTANCE = 0.21
 
 
 def _with_rest(counts: str, whole: str) -> Column:
@@ -61,9 +72,12 @@ def measure_documents(docs: DataFrame) -> DataFrame:
     """
     text = F.coalesce(F.col("text"), F.lit(""))
     listed = F.create_map(*[x for lang, common in COMMON_WORDS.items()
-                            for x in (F.lit(lang), F.array(*map(F.lit, common)))])
+                            for x in (F.lit(lang), F.array(*map(F.lit, common[:N_SINGLE])))])
     lines = F.filter(F.split(text, "\n"), lambda line: line.rlike(r"[^\x20\x09-\x0D]"))
-    common = [F.concat(F.lit(" "), F.col("__listed")[i], F.lit(" ")) for i in range(N_COMMON)]
+    common = [F.concat(F.lit(" "), F.col("__listed")[i], F.lit(" ")) for i in range(N_SINGLE)]
+    others = F.lit(0)
+    for lang, words in COMMON_WORDS.items():
+        others = F.when(F.col("lang") == lang, F.size(F.filter("__words", _one_of(words[N_SINGLE:])))).otherwise(others)
     return (
         docs.withColumns({
             "__spaced": F.concat(F.lit(" "), spaced(F.col("text")), F.lit(" ")), "__lines": lines,
@@ -77,7 +91,7 @@ def measure_documents(docs: DataFrame) -> DataFrame:
             "__common": F.array(*[
                 ((F.length("__spaced") - F.length(F.replace("__spaced", w))) / F.length(w)).cast("int") for w in common]),
         })
-        .withColumns({"n_words": F.size("__words"), "__hashed": F.transform("__words", lambda w: F.xxhash64(w))})
+        .withColumns({"n_words": F.size("__words"), "__common": F.concat("__common", F.array(others)), "__hashed": F.transform("__words", lambda w: F.xxhash64(w))})
         .withColumn("__pairs", _joined("__hashed", "__hashed", 1))
         .withColumn("__fours", _joined("__pairs", "__pairs", 2))
         .withColumn("__windows", F.slice(_joined("__fours", "__hashed", 4), F.lit(1), F.greatest(F.lit(0), F.col("n_words") - 4)))
@@ -93,6 +107,10 @@ def measure_documents(docs: DataFrame) -> DataFrame:
     )
 
 
+def _one_of(words: list[str]) -> Callable[[Column], Column]:
+    return lambda w: w.isin(*words)
+
+
 def _joined(left: str, right: str, shift: int) -> Column:
     """Hash of every element with the one ``shift`` places on; the last
     ``shift`` elements have no partner and mean nothing."""
@@ -105,7 +123,7 @@ def language_references(measured: DataFrame) -> DataFrame:
     summed = lambda bins, n: F.array(*[F.sum(F.col(bins)[i]).cast("double") for i in range(n)])
     return measured.where(F.col("lang").isin(*COMMON_WORDS)).groupBy("lang").agg(
         summed("class_bins", len(CLASS_PATTERNS) + 2).alias("ref_classes"),
-        summed("word_bins", N_COMMON + 1).alias("ref_words"))
+        summed("word_bins", N_SINGLE + 2).alias("ref_words"))
 
 
 def js_distance(bins: str, reference: str) -> Column:

@@ -62,6 +62,23 @@ def test_base_counts_and_verdicts(docs, rows):
     assert not any(r["kept"] for r in got if r["base_failed"])
 
 
+def test_keyword_lists_fail(spark):
+    # made-up prose and keyword lists; the last ones are held out of the references
+    rng = random.Random(4)
+    rare = ["".join(rng.choices("abcdefgh", k=6)) for _ in range(500)]
+    rows = []
+    for lang, common in quality_rules.COMMON_WORDS.items():
+        odds = [1 / (i + 3) for i in range(len(common))]
+        prose = [" ".join(rng.choices(common, odds)[0] if rng.random() < 0.25 else rng.choice(rare) for _ in range(200)) for _ in range(40)]
+        rows += [(lang, t, i < 20, True) for i, t in enumerate(prose)]
+        rows += [(lang, " | ".join(rng.sample(rare, 60)), False, False) for _ in range(5)]
+    measured = quality_rules.measure_documents(spark.createDataFrame(rows, "lang string, text string, known boolean, good boolean"))
+    references = quality_rules.language_references(measured.where("known"))
+    got = quality_rules.judge_documents(measured.where("not known"), references, max_class_distance=1.0).collect()
+    assert len(got) == 100
+    assert all(r["kept"] == r["good"] for r in got)
+
+
 def test_mix_meets_targets_and_repeats_itself(docs, rows):
     got = mixing.plan_mix(docs).collect()
     sources = defaultdict(lambda: [0, 0, 0.0])
