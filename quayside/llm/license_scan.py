@@ -5,7 +5,9 @@ sparse by an L1 penalty) is trained on the license statements below, their
 shortened variants, and statements that name no listed license. Its weights
 become a column expression. A paragraph gets a family when the probability
 reaches the level that kept held-out unknown statements out, and when enough
-words of one of the family's templates occur in it. Scanning uses DataFrame
+words of one of the family's templates occur in it. Lines are judged alone
+first; what no line states alone may be a notice wrapped over lines, so the
+others are judged together with their neighbours. Scanning uses DataFrame
 expressions only.
 """
 
@@ -43,8 +45,11 @@ TEMPLATES = {
 }
 
 # Every known template has one of these; other paragraphs need no scoring.
-SIGNAL = r"(?i)licen[sc]|permission is hereby|redistribut"
+SIGNAL = r"(?i)licen[sc]|permission\W+is\W+hereby|redistribut"
 LEAST_SHARED = 0.7
+# Lines before and after that a wrapped notice may reach.
+NEIGHBOURS = 4
+COMMENT_MARKS = r"^[\s#*/;%!<>-]+"
 
 
 def _ngrams(text: Column) -> Column:
@@ -110,7 +115,8 @@ def _prediction(grams: Column, model: LicenseModel) -> Column:
 
 
 def _confirmed(family: Column, grams: Column) -> Column:
-    """Whether most n-grams of one of the family's templates occur."""
+    """Whether most n-grams of one of the family's templates occur, and all
+    that tell versions and kin apart: numbers, and the GNU GPL from the LGPL."""
     out = F.lit(False)
     for name, statements in TEMPLATES.items():
         if name == UNKNOWN:
@@ -119,7 +125,9 @@ def _confirmed(family: Column, grams: Column) -> Column:
             found = re.findall(r"[a-z0-9]+(?:\.[0-9]+)*", statement.lower())
             own = sorted({*found, *(f"{a} {b}" for a, b in zip(found, found[1:], strict=False))})
             shared = F.size(F.array_intersect(grams, F.array(*map(F.lit, own))))
-            out = out | ((family == name) & (shared >= LEAST_SHARED * len(own)))
+            telling = [g for g in own if re.fullmatch(r"[0-9.]+|version [0-9.]+|gnu general", g) and g != "version 2.0"]
+            told = F.size(F.array_intersect(grams, F.array(*map(F.lit, telling)))) == len(telling) if telling else F.lit(True)
+            out = out | ((family == name) & (shared >= LEAST_SHARED * len(own)) & told)
     return out
 
 
@@ -127,20 +135,34 @@ def scan_licenses(docs: DataFrame, model: LicenseModel | None = None) -> DataFra
     """Add ``licenses``, the distinct families that a document states (sorted,
     empty when none), and ``n_license_paragraphs``.
 
-    Paragraphs are the lines of a text. Null and empty texts state nothing;
+    Paragraphs are the lines of a text, or a notice wrapped over lines without
+    a blank one between. Null and empty texts state nothing;
     repeated rows get equal results; input columns of the same names are
     replaced. Paragraphs judged unknown, unsure or unconfirmed do not count.
     """
     model = model or train_license_model(docs.sparkSession)
-    lines = F.filter(F.split(F.coalesce("text", F.lit("")), "\n"), lambda p: p.rlike(SIGNAL))
+    bind = lambda value, use: F.transform(F.array(value), use)[0]
 
     def family(paragraph: Column) -> Column:
-        grams = _ngrams(paragraph)
-        bind = lambda value, use: F.transform(F.array(value), use)[0]
-        return bind(grams, lambda g: bind(_prediction(g, model), lambda p: F.when(
+        return bind(_ngrams(paragraph), lambda g: bind(_prediction(g, model), lambda p: F.when(
             (p["family"] != UNKNOWN) & (p["probability"] >= model.threshold) & _confirmed(p["family"], g), p["family"])))
 
-    named = F.when(F.col("text").rlike(SIGNAL), F.array_compact(F.transform(lines, family))).otherwise(
+    def wrapped(paragraph: Column) -> Column:
+        def around(lines: Column) -> Column:
+            near = lambda i: F.array_join(F.slice(lines, F.greatest(F.lit(1), i + 1 - NEIGHBOURS), F.lit(2 * NEIGHBOURS + 1)), " ")
+            return F.transform(lines, lambda line, i: F.when(
+                F.concat_ws(" ", line, F.get(lines, i + 1)).rlike(SIGNAL), family(near(i))))
+        return F.array_distinct(F.array_compact(bind(F.split(paragraph, "\n"), around)))
+
+    def stated(lines: Column) -> Column:
+        def with_wrapped(alone: Column) -> Column:
+            # a line that states a license alone ends the paragraph before it
+            rest = F.zip_with(lines, alone, lambda line, f: F.when(f.isNull(), F.regexp_replace(line, COMMENT_MARKS, "")).otherwise(""))
+            paragraphs = F.filter(F.split(F.array_join(rest, "\n"), "\n\n+"), lambda p: p.contains("\n") & p.rlike(SIGNAL))
+            return F.concat(F.array_compact(alone), F.flatten(F.transform(paragraphs, wrapped)))
+        return bind(F.transform(lines, lambda line: F.when(line.rlike(SIGNAL), family(line))), with_wrapped)
+
+    named = F.when(F.col("text").rlike(SIGNAL), bind(F.split("text", "\n"), stated)).otherwise(
         F.array().cast("array<string>"))
     own = [c for c in docs.columns if c.lower() not in ("licenses", "n_license_paragraphs")]
     return docs.withColumn("__named", F.coalesce(named, F.array().cast("array<string>"))).select(

@@ -170,6 +170,22 @@ def test_licenses(spark):
     assert sum((r["licenses"] or ["unknown"]) == [r["family"]] for r in scanned) >= 0.7 * len(scanned)
 
 
+def test_wrapped_license_headers(spark):
+    gpl = """This program is free software: you can redistribute it and/or modify
+it under the terms of the GNU General Public License as published by
+the Free Software Foundation, either version 3 of the License, or
+(at your option) any later version."""
+    mpl = """This Source Code Form is subject to the terms of the Mozilla Public
+License, v. 2.0. If a copy of the MPL was not distributed with this
+file, You can obtain one at https://mozilla.org/MPL/2.0/."""
+    code = "\n\nimport os\n"
+    texts = {gpl + code: ["GPL-3.0"], mpl + code: ["MPL-2.0"], "# " + gpl.replace("\n", "\n# "): ["GPL-3.0"],
+             "/* " + mpl.replace("\n", "\n * ") + " */": ["MPL-2.0"], gpl.replace("version 3", "version 2"): [],
+             gpl.replace("GNU General", "GNU Lesser General"): [], "Released under the MIT License.\n" + gpl: ["GPL-3.0", "MIT"]}
+    docs = spark.createDataFrame([(t,) for t in texts], "text string")
+    assert {r["text"]: r["licenses"] for r in license_scan.scan_licenses(docs).collect()} == texts
+
+
 def test_empty_tables(spark):
     none = spark.createDataFrame([], SCHEMA)
     assert mixing.plan_mix(none).count() == 0
