@@ -3,7 +3,8 @@
 Host names run words together. A unigram Viterbi search splits every distinct
 host part into its likeliest words, and multinomial naive Bayes scores these
 and the words of the path. The word counts come from the titles and paths of
-all pages; only counts of substrings that occur in some host are joined to
+all pages, with a small share added for the words that the classifier knows,
+as pages seldom spell out what they are blocked for; only counts of substrings that occur in some host are joined to
 that host, so no dictionary is broadcast.
 """
 
@@ -11,6 +12,7 @@ from __future__ import annotations
 
 import math
 import string
+from collections.abc import Iterable
 from dataclasses import dataclass
 
 import numpy as np
@@ -20,6 +22,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StringType
 
 MAX_WORD = 20
+LISTED_SHARE = 1e-5  # of all counted words, added to each word of the classifier
 
 # Words of labelled example URLs: topics to block and topics to allow.
 BLOCKED_TOPICS = """adult bet betting bingo bonus casino cheap crack escort farm jackpot keygen loan loans nude
@@ -102,8 +105,9 @@ def likeliest_words(part: pd.Series, words: pd.Series, counts: pd.Series, total:
     return pd.Series([split(p, dict(zip(np.asarray(w), map(int, c), strict=True)), int(n) + 1) for p, w, c, n in rows])
 
 
-def segment_hosts(hosts: DataFrame, counts: DataFrame) -> DataFrame:
-    """Words of every distinct ``host``, as ``host`` and ``host_words``."""
+def segment_hosts(hosts: DataFrame, counts: DataFrame, listed: Iterable[str] = ()) -> DataFrame:
+    """Words of every distinct ``host``, as ``host`` and ``host_words``. The
+    ``listed`` words are known even where no text holds them."""
     parts = hosts.select("host").distinct().select(
         "host", F.explode(F.array_distinct(F.regexp_extract_all("host", F.lit("[a-z]+"), F.lit(0)))).alias("part"))
     distinct = parts.select("part").distinct()
@@ -112,10 +116,11 @@ def segment_hosts(hosts: DataFrame, counts: DataFrame) -> DataFrame:
         "part", F.explode(F.sequence(F.lit(1), F.least(F.lit(MAX_WORD), F.length("part") - F.col("start") + 1))).alias("n"),
         "start").select("part", F.expr("substring(part, start, n)").alias("word")).distinct()
     total = counts.agg(F.coalesce(F.sum("count"), F.lit(0)).alias("total"))
-    known = pieces.join(counts, "word", "left").groupBy("part").agg(
-        F.collect_list(F.when(F.col("count").isNotNull(), F.struct("word", "count"))).alias("known"))
-    split = known.crossJoin(F.broadcast(total)).select(
-        "part", likeliest_words("part", F.col("known.word"), F.col("known.count"), "total").alias("words"))
+    added = F.when(F.col("word").isin(*listed), F.greatest(F.lit(1), F.ceil(F.col("total") * LISTED_SHARE))).otherwise(0)
+    known = pieces.join(counts, "word", "left").crossJoin(F.broadcast(total)).withColumn(
+        "count", F.coalesce("count", F.lit(0)) + added).groupBy("part", "total").agg(
+        F.collect_list(F.when(F.col("count") > 0, F.struct("word", "count"))).alias("known"))
+    split = known.select("part", likeliest_words("part", F.col("known.word"), F.col("known.count"), "total").alias("words"))
     return parts.join(split, "part").groupBy("host").agg(F.flatten(F.collect_list("words")).alias("host_words"))
 
 
@@ -132,7 +137,7 @@ def judge_urls(pages: DataFrame, counts: DataFrame, rules: tuple[Rule, ...] = RU
     added = ["host", "path", "rule", "verdict", "score"]
     host, path = url_parts(F.col("url"))
     parsed = pages.select(*[c for c in pages.columns if c.lower() not in added], host.alias("host"), path.alias("path"))
-    hosts = segment_hosts(parsed, counts).withColumnRenamed("host", "__host")
+    hosts = segment_hosts(parsed, counts, weights).withColumnRenamed("host", "__host")
     odds = F.create_map(*[x for w, v in weights.items() for x in (F.lit(w), F.lit(v))])
     path_words = F.regexp_extract_all(F.lower("path"), F.lit("[a-z]+"), F.lit(0))
     found = F.concat(F.coalesce("host_words", F.array().cast("array<string>")), path_words)

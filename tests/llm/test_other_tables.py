@@ -7,7 +7,7 @@ import math
 import numpy as np
 from pyspark.sql import functions as F
 
-from quayside.llm import chat_format, nearest, url_filter
+from quayside.llm import chat_format, nearest, queries, url_filter
 
 
 def test_nearest_vectors_reach_the_true_ones(spark):
@@ -62,3 +62,12 @@ def test_rules_come_before_the_words(spark):
     got = {r["url"]: (r["host"], r["path"], r["rule"], r["verdict"]) for r in url_filter.judge_urls(pages, counts).collect()}
     assert got == urls
     assert url_filter.judge_urls(pages.limit(0), counts.limit(0)).count() == 0
+
+
+def test_joined_names_are_split_without_their_words_in_pages(spark, tmp_path):
+    # made-up addresses; no title or path holds the words of the host names
+    urls = {"http://www.cheappills.net/a": "block", "http://casinowin.net/b": "block", "http://historymuseum.net/c": "allow"}
+    pages = [(i, u, f"<title>{'the old town and the river ' * 50}</title>") for i, u in enumerate(urls)]
+    spark.createDataFrame(pages, "page_id long, url string, html string").write.parquet(str(tmp_path / "pages.parquet"))
+    got = queries.url_verdicts(spark, str(tmp_path)).collect()
+    assert {r["page_id"]: r["verdict"] for r in got} == dict(enumerate(urls.values()))
