@@ -31,7 +31,8 @@ SHARD_ROWS = 60_000
 @dataclass(frozen=True)
 class Forest:
     """Shape of a forest. More trees and a larger share of a shard's vectors
-    as candidates find more true neighbours."""
+    as candidates find more true neighbours; a query is compared with at least
+    ``least_candidates`` vectors, or all if there are fewer."""
 
     trees: int = 96
     bits: int = 24
@@ -60,33 +61,41 @@ class ForestIndex:
     def search(self, queries: np.ndarray, k: int) -> list[tuple[np.ndarray, np.ndarray]]:
         """Row numbers and scores of the ``k`` best vectors of each query."""
         strings = [self._strings(queries, p) for p in self.planes]
-        few = len(self.ids) <= self.shape.least_candidates
-        wanted = np.inf if few else self.shape.candidate_share * len(self.ids)
+        least = self.shape.least_candidates
+        wanted = np.inf if len(self.ids) <= least else max(least, self.shape.candidate_share * len(self.ids))
         low = np.zeros((self.shape.trees, len(queries)), dtype=np.int64)
         high = np.zeros_like(low)
         climbing = np.arange(len(queries))
+        out = [(np.zeros(0, dtype=np.int64), np.zeros(0))] * len(queries)
         for cut in range(self.shape.bits + 1):
             for t, (s, tree) in enumerate(zip(strings, self.sorted, strict=True)):
                 prefix = s[climbing] >> cut
                 low[t, climbing] = np.searchsorted(tree, prefix << cut)
                 high[t, climbing] = np.searchsorted(tree, (prefix + 1) << cut)
-            climbing = climbing[(high - low)[:, climbing].sum(axis=0) < wanted]
+            # trees share candidates, so enough places may still be too few vectors
+            last = cut == self.shape.bits
+            enough = climbing[((high - low)[:, climbing].sum(axis=0) >= wanted) | last]
+            done = np.zeros(len(queries), dtype=bool)
+            for i in enough:
+                near = np.zeros(len(self.ids), dtype=bool)
+                for t, order in enumerate(self.order):
+                    near[order[low[t, i]:high[t, i]]] = True
+                rows = np.flatnonzero(near)
+                if last or len(rows) >= wanted:
+                    out[i], done[i] = self._best(rows, queries[i], k), True
+            climbing = climbing[~done[climbing]]
             if not len(climbing):
                 break
-        out = []
-        for i, q in enumerate(queries):
-            near = np.zeros(len(self.ids), dtype=bool)
-            for t, order in enumerate(self.order):
-                near[order[low[t, i]:high[t, i]]] = True
-            rows = np.flatnonzero(near)
-            scores = self.vectors[rows] @ q
-            if len(rows) > k:
-                best = scores >= np.partition(scores, -k)[-k]
-                rows, scores = rows[best], scores[best]
-            first = np.lexsort((self.ids[rows], -scores))[:k]
-            out.append((rows[first], scores[first]))
         return out
 
+    def _best(self, rows: np.ndarray, query: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
+        scores = self.vectors[rows] @ query
+        if len(rows) > k:
+            best = scores >= np.partition(scores, -k)[-k]
+            rows, scores = rows[best], scores[best]
+        first = np.lexsort((self.ids[rows], -scores))[:k]
+        return rows[first], scores[first]
+
 
 def _usable(vector: Column) -> Column:
     finite = lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf"))

@@ -32,6 +32,14 @@ def test_nearest_vectors_reach_the_true_ones(spark):
     assert hits / (150 * 20) >= 0.9
 
 
+def test_forest_compares_enough_distinct_vectors():
+    vectors = np.random.default_rng(8).standard_normal((2100, 64))
+    index = nearest.ForestIndex(vectors, np.arange(2100), nearest.Forest())
+    found = index.search(vectors[:100], 20)
+    hits = sum(len({*np.argsort(-(vectors @ vectors[i]))[:20]} & {*rows}) for i, (rows, _) in enumerate(found))
+    assert hits / (100 * 20) >= 0.95
+
+
 def test_no_vectors(spark):
     none = spark.createDataFrame([], "vec_id long, embedding array<float>")
     assert nearest.nearest_vectors(none, none).count() == 0
