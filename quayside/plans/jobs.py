@@ -56,7 +56,7 @@ def curate_latest(spark: SparkSession, raw: DataFrame, target_path: str) -> Data
 class BulkLoad:
     loaded: DataFrame
     verdicts: DataFrame
-    rejected_files: list[str]
+    rejected_files: DataFrame
 
 
 def bulk_ingest(
@@ -71,16 +71,17 @@ def bulk_ingest(
     Each delivery file is a unit: one malformed record rejects the whole
     file. Accepted records are appended as evenly filled files (``num_files``,
     or as many as their size asks for) under the load id, so a rerun replaces
-    rather than duplicates. Fails when nothing loads.
+    rather than duplicates. The names of rejected files are returned as a table,
+    only their number is logged. Fails when nothing loads.
     """
     parsed = feed.parse_lines(lines, FEED_SCHEMA)
     verdicts = materialize(feed.file_verdicts(parsed), "feed-verdicts")
     accepted = verdicts.filter(F.col("accepted")).select("file_name")
     if verdicts.count() <= MAX_BROADCAST_FILES:
         accepted = F.broadcast(accepted)
-    rejected = [r["file_name"] for r in verdicts.filter(~F.col("accepted")).select("file_name").collect()]
-    for name in rejected:
-        log.warning("delivery %s rejected: malformed records", name)
+    rejected = verdicts.filter(~F.col("accepted")).select("file_name")
+    if n_rejected := rejected.count():
+        log.warning("%d deliveries rejected: malformed records", n_rejected)
     rows = parsed.join(accepted, "file_name", "left_semi").select(
         *FEED_SCHEMA.fieldNames(), "file_name", "line_no"
     )

@@ -95,3 +95,14 @@ def test_a_layer_is_followed_as_a_stream(spark):
         clients(spark, ids).write.mode("append").parquet(above)
         sinks.run_available(tables.stream_table(spark, above), sinks.append_once(below), marks).awaitTermination()
     assert sorted(r["client_id"] for r in spark.read.parquet(below).collect()) == [1, 2, 3]
+
+
+def test_rejected_deliveries_are_a_table(spark, tmp_path):
+    header = ",".join(FEED_SCHEMA.fieldNames())
+    good = "7,2024-01-01 00:00:00,Name,2002-09-15,UK,false,2024-01-01 00:07:56"
+    # deliberately malformed record in two of three files
+    rows = [(f, n, line) for f, last in (("a.csv", good), ("b.csv", "x,y"), ("c.csv", "x,y")) for n, line in enumerate((header, last), 1)]
+    lines = spark.createDataFrame(rows, "file_name string, line_no long, line string")
+    load = jobs.bulk_ingest(spark, lines, str(tmp_path / "raw"), "load-1", 1)
+    assert load.loaded.count() == 1
+    assert {r["file_name"] for r in load.rejected_files.select("file_name").collect()} == {"b.csv", "c.csv"}
