@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from quayside.llm.tables import store
+from quayside.llm.tables import discard, store
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -24,10 +24,12 @@ def connected_components(edges: DataFrame) -> DataFrame:
         least = both.groupBy("a").agg(F.min("b").alias("m")).select(F.col("a").alias("k"), F.least("a", "m").alias("m"))
         large = both.join(least, F.col("a") == F.col("k")).where("b > a").select(F.col("b").alias("a"), F.col("m").alias("b"))
         large = store(large.distinct(), "edges")
+        discard(now)
         first = large.groupBy("a").agg(F.min("b").alias("m"))
         rest = large.join(first.withColumnRenamed("a", "k"), F.col("a") == F.col("k")).select(
             F.col("b").alias("a"), F.col("m").alias("b"))
         now = store(_downward(rest.unionByName(first.withColumnRenamed("m", "b"))), "edges")
+        discard(large)
     return now.select(F.col("a").alias("node"), F.col("b").alias("component"))
 
 

@@ -98,8 +98,9 @@ def plan_mix(docs: DataFrame, weights: tuple[float, ...] = (5, 2, 1), share: flo
     words, ``source_size``, ``target`` of its source, ``taken`` words with
     repeats counted, and ``shards``, the output shard of each draw.
 
-    The last document that a source's target reaches is taken in part, so a
-    source's taken words equal its rounded target. Null and empty texts have
+    Documents are taken whole. The last one that a source's target reaches is
+    taken or left, whichever ends nearer to the target, so a source's taken
+    words miss it by half a document at most. Null and empty texts have
     size 0 and are never taken. Repeated rows are documents of their own. The
     source totals and quotas (one row per source) pass through the driver.
     """
@@ -143,7 +144,8 @@ def plan_mix(docs: DataFrame, weights: tuple[float, ...] = (5, 2, 1), share: flo
     running = F.sum("size").over(Window.partitionBy("source").orderBy("__order", "doc_id")
                                  .rowsBetween(Window.unboundedPreceding, -1))
     part = base.where(at_cut).withColumn("size", size).withColumn(
-        "__last", F.greatest(F.lit(0), F.least(F.col("size"), F.col("__need") - F.coalesce(running, F.lit(0)))).cast("long"))
+        "__open", F.col("__need") - F.coalesce(running, F.lit(0))).withColumn(
+        "__last", F.when((F.col("__open") > 0) & (2 * F.col("__open") >= F.col("size")), F.col("size")).otherwise(F.lit(0))).drop("__open")
     out = whole.unionByName(part).withColumn("taken", F.col("__passes") * F.col("size") + F.col("__last"))
     n_draws = F.when(F.col("size") == 0, 0).otherwise(F.col("__passes") + F.when(F.col("__last") > 0, 1).otherwise(0))
     draws = F.when(n_draws > 0, F.sequence(F.lit(1).cast("long"), n_draws.cast("long"))).otherwise(F.expr("array()").cast("array<long>"))
@@ -158,20 +160,18 @@ def _shard(turn: Column) -> Column:
     return F.size(F.filter("__ends", lambda end: end <= place))
 
 
-def mix_sources(docs: DataFrame, weights: tuple[float, ...] = (5, 2, 1), share: float = 1.5,
-                cap: int = 2, n_shards: int = 32, seed: int = 11) -> DataFrame:
+def mix_sources(docs: DataFrame, weights: tuple[float, ...] = (5, 2, 1), share: float = 1.5, cap: int = 2,
+                n_shards: int = 32, seed: int = 11, shard_column: str | None = "shard") -> DataFrame:
     """The mixed corpus: one row per draw of a document, by shard in mixed order.
 
-    Columns are those of ``docs`` and ``shard``. The one document per source
-    that is taken in part is cut after its last taken word. Documents that the
-    targets leave out, and texts without words, do not appear.
+    Columns are those of ``docs`` and the shard's number under ``shard_column``
+    (which replaces a column of that name; without a name only the order
+    shows the shards). Documents that the targets leave out, and texts without
+    words, do not appear.
     """
-    planned = plan_mix(docs, weights, share, cap, n_shards, seed)
-    drawn = planned.select("*", F.posexplode("shards").alias("__turn", "shard"))
-    left = F.col("taken") - F.col("__turn") * F.col("size")
-    head = F.array_join(F.slice(F.regexp_extract_all("text", F.lit(r"[\x20\x09-\x0D]*[^\x20\x09-\x0D]+"), F.lit(0)),
-                                F.lit(1), F.greatest(left, F.lit(0)).cast("int")), "")
-    cut = drawn.withColumn("text", F.when(left >= F.col("size"), F.col("text")).otherwise(head))
-    mixed = cut.select(*[c for c in docs.columns if c.lower() != "shard"], "shard",
-                       F.xxhash64(F.lit(seed), "__turn", "doc_id", "text").alias("__mix"))
-    return mixed.repartition("shard", F.pmod("__mix", F.lit(8))).sortWithinPartitions("shard", "__mix").drop("__mix")
+    rows = docs.select("doc_id", "source", "text", F.struct(*docs.columns).alias("__row"))
+    drawn = plan_mix(rows, weights, share, cap, n_shards, seed).select("*", F.posexplode("shards").alias("__turn", "__shard"))
+    mixed = drawn.withColumn("__mix", F.xxhash64(F.lit(seed), "__turn", "doc_id", "text")).repartition(
+        "__shard", F.pmod("__mix", F.lit(8))).sortWithinPartitions("__shard", "__mix")
+    kept = [F.col("__row")[c].alias(c) for c in docs.columns if c.lower() != (shard_column or "").lower()]
+    return mixed.select(*kept, *([F.col("__shard").alias(shard_column)] if shard_column else []))

@@ -4,6 +4,7 @@ to the Python workers."""
 from __future__ import annotations
 
 import tempfile
+import weakref
 import zipfile
 from collections.abc import Iterator
 from pathlib import Path
@@ -16,20 +17,37 @@ from pyspark.sql import functions as F
 import quayside
 
 from quayside.session import work_path
+from quayside.sinks.storage import remove_own_folder
 
 BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 BATCH_BYTES = 8 << 20
+CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
+_paths: weakref.WeakKeyDictionary[DataFrame, str] = weakref.WeakKeyDictionary()
 
 
 def store(df: DataFrame, label: str) -> DataFrame:
     """Write an intermediate table once and read it back.
 
     Later actions read the files, so they neither recompute the table nor
-    depend on executors that may be lost.
+    depend on executors that may be lost. Shuffle files are removed as soon as
+    a query ends, unless the session says otherwise: the next step reads the
+    table, and shuffles of finished steps would only fill the disks.
     """
-    path = work_path(df.sparkSession, label)
+    spark = df.sparkSession
+    if CLEANUP_SETTING not in spark.conf.getAll:
+        spark.conf.set(CLEANUP_SETTING, True)
+    path = work_path(spark, label)
     df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+    out = spark.read.schema(df.schema).parquet(path)
+    _paths[out] = path
+    return out
+
+
+def discard(*tables: DataFrame) -> None:
+    """Remove tables that ``store`` returned and that no later query reads."""
+    for table in tables:
+        remove_own_folder(table.sparkSession, _paths.pop(table))
 
 
 def ship_package(spark: SparkSession) -> None:

@@ -81,18 +81,28 @@ def test_keyword_lists_fail(spark):
 
 def test_mix_meets_targets_and_repeats_itself(docs, rows):
     got = mixing.plan_mix(docs).collect()
-    sources = defaultdict(lambda: [0, 0, 0.0])
+    sources = defaultdict(lambda: [0, 0, 0.0, 0])
     by_source = {r["source"] for r in got}
     assert by_source == {r[3] for r in rows}
     for r in got:
         assert 0 <= r["taken"] <= 2 * r["size"]
         own = sources[r["source"]]
-        own[0], own[1], own[2] = own[0] + r["size"], own[1] + r["taken"], r["target"]
-    assert all(abs(taken - target) < 1 and target <= 2 * size for size, taken, target in sources.values())
-    assert sum(t for _, _, t in sources.values()) == pytest.approx(1.5 * sum(s for s, _, _ in sources.values()))
+        own[0], own[1], own[2], own[3] = own[0] + r["size"], own[1] + r["taken"], r["target"], max(own[3], r["size"])
+        assert r["size"] == 0 or r["taken"] % r["size"] == 0
+    # within half a document, and half a word as targets are rounded
+    assert all(abs(taken - target) <= (largest + 1) / 2 and target <= 2 * size for size, taken, target, largest in sources.values())
+    total = 1.5 * sum(s[0] for s in sources.values())
+    assert sum(s[2] for s in sources.values()) == pytest.approx(total)
+    # sources in code point order, null last, weigh 5, 2, 1, 5; where a target is not capped, they share what is left
+    weight = dict(zip(["a", "b", "ä", None], (5, 2, 1, 5), strict=True))
+    free = {s: t for s, (size, _, t, _) in sources.items() if t < 2 * size}
+    left = total - sum(t for s, (_, _, t, _) in sources.items() if s not in free)
+    assert free == {s: pytest.approx(left * weight[s] / sum(weight[f] for f in free)) for s in free}
     assert Counter(map(str, got)) == Counter(map(str, mixing.plan_mix(docs.repartition(5)).collect()))
-    words = sum(len(WORD.findall(r["text"])) for r in mixing.mix_sources(docs).collect())
-    assert words == sum(r["taken"] for r in got)
+    mixed = mixing.mix_sources(docs).collect()
+    assert sum(len(WORD.findall(r["text"])) for r in mixed) == sum(r["taken"] for r in got)
+    assert {r["text"] for r in mixed} <= {r[1] for r in rows}
+    assert {(r["shard"] in range(32), r["size"]) for r in mixed} == {(True, "own"), (True, None)}
 
 
 def test_quotas_are_split_exactly():
@@ -101,6 +111,21 @@ def test_quotas_are_split_exactly():
     assert np.ptp(shards.sum(axis=0)) <= 1
 
 
+def test_linked_sets_share_a_signature():
+    bands, rng = jaccard_join.size_bands(80), np.random.default_rng(5)
+    for n in (*range(2, 60), 150, 400) * 6:
+        items = np.unique(rng.integers(0, 1 << 64, n, dtype=np.uint64))
+        # the most that may change: drop some, replace some
+        dropped = int(rng.integers(0, n // 5 + 1))
+        swapped = next(s for s in range(n, -1, -1) if 100 * (n - dropped - s) >= 80 * (n + s))
+        new = rng.integers(0, 1 << 64, swapped, dtype=np.uint64)
+        other = np.unique(np.concatenate([rng.permutation(items)[dropped + swapped:], new]))
+        shared = np.intersect1d(jaccard_join.signatures(items, bands, 80), jaccard_join.signatures(other, bands, 80))
+        assert len(shared) or np.array_equal(items, other)
+        both = jaccard_join.close_sets([*map(jaccard_join.parity, (items, other))], np.array([len(items), len(other)]), 80)
+        assert both.tolist() == [0, 0]
+
+
 @pytest.mark.parametrize("chunk", [4_000_000, 250])
 def test_components_of_similar_documents(docs, rows, chunk):
     sets = []
