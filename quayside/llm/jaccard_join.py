@@ -30,7 +30,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from quayside.llm.components import connected_components
-from quayside.llm.tables import KeyFilter, discard, parts_of, ship_package, store
+from quayside.llm.tables import KeyFilter, discard, in_chunks, parts_of, ship_package, store, whole_groups
 
 WORDS = 4
 PERCENT = 85
@@ -274,29 +274,14 @@ def _shared_signatures(sets: DataFrame) -> DataFrame:
         F.xxhash64("first", "last", "size", "all").alias("group"), "node", "size").dropDuplicates(["group", "node"])
 
 
-def _in_chunks(members: DataFrame, keys: list[str]) -> DataFrame:
-    """Deal the members of every group to ``chunks`` chunks, and every pair of
-    chunks (``one``, ``two``) its members. ``node`` decides a member's chunk."""
-    dealt = members.withColumn("own", F.pmod(F.xxhash64("node"), F.col("chunks")).cast("int")).withColumn(
-        "other", F.explode(F.sequence(F.lit(0), F.col("chunks") - 1)))
-    return dealt.select(*keys, F.least("own", "other").alias("one"), F.greatest("own", "other").alias("two"))
-
-
 def _close_links(proposed: DataFrame, described: DataFrame, percent: int) -> DataFrame:
     """Edges between sets of a group that parities don't tell apart."""
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held = None
-        for batch in batches:
-            held = pa.concat_tables([*([held] if held else []), pa.Table.from_batches([batch])]).combine_chunks()
-            place = np.stack([held[c].to_numpy() for c in ("group", "one", "two")])
-            starts = np.concatenate([[0], np.flatnonzero((place[:, 1:] != place[:, :-1]).any(axis=0)) + 1])
-            yield _close_pairs(held.slice(0, starts[-1]), starts, percent)
-            held = held.slice(starts[-1])
-        if held:
-            yield _close_pairs(held, np.array([0, len(held)]), percent)
+        for rows, starts in whole_groups(batches, "group", "one", "two"):
+            yield _close_pairs(rows, starts, percent)
 
     chunks = F.ceil(F.col("size") / CHUNK_SETS).cast("int")
-    dealt = _in_chunks(proposed.withColumn("chunks", chunks), ["group", "node"])
+    dealt = in_chunks(proposed.withColumn("chunks", chunks), "node", ["group", "node"])
     bits = described.where("n_shingles > 0").select("node", "n_shingles", "parity").dropDuplicates(["node"])
     return dealt.join(bits, "node").repartition("group", "one", "two").sortWithinPartitions("group", "one", "two").mapInArrow(
         compare, "a long, b long")
@@ -331,7 +316,7 @@ def _exact_links(keyed: DataFrame, members: DataFrame, width: int, percent: int,
     """Edges between sets of the proposed groups that exact links connect."""
     items = _distinct_sets(keyed, members, width)
     chunks = members.groupBy("component").agg(F.ceil(F.sum("n_shingles") / chunk_shingles).cast("int").alias("chunks"))
-    pairs = _in_chunks(members.join(chunks, "component"), ["component", "node", "text_key"])
+    pairs = in_chunks(members.join(chunks, "component"), "node", ["component", "node", "text_key"])
 
     def compare(group: pa.Table) -> pa.Table:
         nodes, rows = np.unique(group["node"].to_numpy(), return_index=True)

@@ -16,6 +16,7 @@ from quayside.llm import (
     nearest,
     quality_rules,
     repeated_passages,
+    token_counts,
     token_files,
     url_filter,
 )
@@ -62,6 +63,12 @@ def byte_tokens(spark: SparkSession, folder: str, tokenizers: str | None = None)
     return byte_bpe.encoding_digests(_read(spark, folder, "documents", "doc_id", "text"), ranks)
 
 
+def token_totals(spark: SparkSession, folder: str, tokenizers: str | None = None) -> DataFrame:
+    """Number of tokens of every document, and whether it exceeds a context of 1,024."""
+    tokenizer = os.path.join(tokenizers or os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    return token_counts.count_tokens(_read(spark, folder, "documents", "doc_id", "text"), tokenizer)
+
+
 def near_vectors(spark: SparkSession, folder: str) -> DataFrame:
     """The 20 nearest vectors of every twentieth vector."""
     vectors = _read(spark, folder, "embeddings", "vec_id", "embedding")

@@ -82,6 +82,31 @@ def parts_of(batches: Iterator[pa.RecordBatch], rows: int = 500) -> Iterator[pa.
         pa.default_memory_pool().release_unused()
 
 
+def whole_groups(batches: Iterator[pa.RecordBatch], *keys: str) -> Iterator[tuple[pa.Table, np.ndarray]]:
+    """Rows sorted by long ``keys`` as tables of whole groups, with the places
+    where groups start and the number of rows at the end."""
+    held = None
+    for batch in batches:
+        held = pa.concat_tables([*([held] if held else []), pa.Table.from_batches([batch])]).combine_chunks()
+        place = np.stack([held[c].to_numpy() for c in keys])
+        starts = np.concatenate([[0], np.flatnonzero((place[:, 1:] != place[:, :-1]).any(axis=0)) + 1])
+        if len(starts) > 1:
+            yield held.slice(0, starts[-1]), starts
+        held = held.slice(starts[-1])
+    if held:
+        yield held, np.array([0, len(held)])
+
+
+def in_chunks(members: DataFrame, name: str, keys: list[str]) -> DataFrame:
+    """Deal the members of every group to its ``chunks`` chunks, and every
+    pair of chunks (``one`` and ``two``) its members, so that large groups can
+    be compared in many tasks. A hash of column ``name`` decides which chunk a
+    member ``own``s."""
+    dealt = members.withColumn("own", F.pmod(F.xxhash64(name), F.col("chunks")).cast("int")).withColumn(
+        "other", F.explode(F.sequence(F.lit(0), F.col("chunks") - 1)))
+    return dealt.select(*keys, "own", F.least("own", "other").alias("one"), F.greatest("own", "other").alias("two"))
+
+
 class KeyFilter:
     """Tells in tasks which keys may be in a table: a bitmap of fixed size,
     whatever the number of keys. All keys of the table pass; the more keys it
