@@ -208,26 +208,35 @@ def similar_documents(docs: DataFrame, width: int = WORDS, percent: int = PERCEN
     ship_package(spark)
     bands = size_bands(percent)
 
+    def hashed(batch: pa.RecordBatch, known: _WordHashes) -> tuple[list[np.ndarray], np.ndarray]:
+        sets = [shingle_set(t, known, width) for t in batch["text"].to_pylist()]
+        node = np.array([_mixed(s.sum(keepdims=True) + np.uint64(len(s)))[0] if len(s) else 0 for s in sets], dtype=np.uint64)
+        return sets, node.view(np.int64)
+
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known, seen = _WordHashes(), set()
+        known = _WordHashes()
         for batch in parts_of(batches):
-            sets = [shingle_set(t, known, width) for t in batch["text"].to_pylist()]
-            node = np.array([_mixed(s.sum(keepdims=True) + np.uint64(len(s)))[0] if len(s) else 0 for s in sets], dtype=np.uint64)
-            signs = []
-            for s, name in zip(sets, node.tolist(), strict=True):
-                # a task lists the signatures of equal sets once
-                signs.append(np.zeros(0, np.uint64) if name in seen else signatures(s, bands, percent))
-                seen.add(name)
+            sets, node = hashed(batch, known)
             yield pa.record_batch({
                 "doc_id": batch["doc_id"], "text_key": batch["text_key"], "n_shingles": pa.array([len(s) for s in sets], pa.int64()),
-                "node": pa.array(node.view(np.int64)), "signatures": _lists(signs), "parity": pa.array(map(parity, sets), pa.binary())})
+                "node": pa.array(node), "parity": pa.array(map(parity, sets), pa.binary())})
+
+    def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        known, seen = _WordHashes(), set()
+        for batch in parts_of(batches):
+            sets, node = hashed(batch, known)
+            new = []  # a task lists the signatures of equal sets once
+            for i, name in enumerate(node.tolist()):
+                if name not in seen:
+                    seen.add(name)
+                    new.append(i)
+            yield pa.record_batch({"node": pa.array(node[new]), "signatures": _lists([signatures(sets[i], bands, percent) for i in new])})
 
     keyed = docs.select(F.col("doc_id").cast("long"), "text", F.xxhash64("text").alias("text_key"))
-    sets = store(keyed.mapInArrow(
-        describe, "doc_id long, text_key long, n_shingles long, node long, signatures array<long>, parity binary"), "sets")
-    described = store(sets.drop("signatures"), "described")
-    proposed = store(_shared_signatures(sets), "proposed")
-    discard(sets)
+    described = store(keyed.mapInArrow(
+        describe, "doc_id long, text_key long, n_shingles long, node long, parity binary"), "described")
+    # signatures take more space than texts, so they are made on the way to their only use and never stored
+    proposed = store(_shared_signatures(keyed.select("text").mapInArrow(sign, "node long, signatures array<long>")), "proposed")
 
     groups = connected_components(_close_links(proposed, described, percent))
     discard(proposed)
