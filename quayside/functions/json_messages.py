@@ -9,7 +9,7 @@ A value that is not a JSON object decodes to seven NULL fields.
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quayside.functions.dates import iso_timestamp
@@ -49,16 +49,19 @@ def has_numeric_key(value: Column) -> Column:
     return F.coalesce(key_type.rlike(_NUMERIC_VARIANT), F.lit(False)) & ~is_malformed(value)
 
 
-def change_fields(value: Column) -> list[Column]:
-    """The seven change columns decoded from a message value, named."""
-    raw = F.from_json(value, _RAW_JSON_SCHEMA)
-    ok = ~is_malformed(value)
-    return [
-        F.when(ok, raw["party_key"]).alias("party_key"),
-        F.when(ok, iso_timestamp(raw["source_updated_at"])).alias("source_updated_at"),
-        F.when(ok, raw["name"]).alias("name"),
-        F.when(ok, raw["dob"]).alias("dob"),
-        F.when(ok, raw["country"]).alias("country"),
-        F.when(ok, raw["is_deleted"]).alias("is_deleted"),
-        F.when(ok, iso_timestamp(raw["ingested_at"])).alias("ingested_at"),
-    ]
+def with_parsed(messages: DataFrame) -> DataFrame:
+    """Add ``parsed``, the raw fields of ``value``, and ``is_malformed``.
+
+    The generator keeps the optimizer from parsing the text anew for each
+    field that is taken from ``parsed``.
+    """
+    value = F.col("value")
+    both = F.struct(F.from_json(value, _RAW_JSON_SCHEMA).alias("parsed"), is_malformed(value).alias("is_malformed"))
+    return messages.select("*", F.inline(F.array(both)))
+
+
+def change_fields() -> list[Column]:
+    """The seven change columns from ``parsed`` and ``is_malformed``, named."""
+    raw, ok = F.col("parsed"), ~F.col("is_malformed")
+    times = {"source_updated_at", "ingested_at"}
+    return [F.when(ok, iso_timestamp(raw[c]) if c in times else raw[c]).alias(c) for c in CHANGE_COLUMNS]

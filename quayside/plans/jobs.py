@@ -23,6 +23,7 @@ from quayside.plans.ingest import stamp_run_metadata
 from quayside.schemas import CHANGE_COLUMNS, CHANGE_SCHEMA, FEED_SCHEMA, SNAPSHOT_COLUMNS
 from quayside.session import materialize
 from quayside.sinks import writers
+from quayside.sinks.state_table import StateTable
 from quayside.sinks.storage import path_exists
 from quayside.sources import feed
 from quayside.sources.snapshots import scan_drops, scan_run_date
@@ -39,7 +40,7 @@ CLIENT_VERSION_ORDER = VersionOrder(
 )
 
 
-def curate_latest(spark: SparkSession, raw: DataFrame, target_path: str) -> DataFrame:
+def curate_latest(spark: SparkSession, raw: DataFrame, target: StateTable) -> DataFrame:
     """Raw change feed to current-state table (source wins on matched keys).
 
     Rows without a key are not state and are left out. The job fails before
@@ -48,8 +49,8 @@ def curate_latest(spark: SparkSession, raw: DataFrame, target_path: str) -> Data
     """
     source = materialize(dedup.current_state(raw), "curate-source")
     validation.require_non_empty(source, "current state")
-    upsert.upsert(spark, source, target_path, ["party_key"])
-    return spark.read.schema(CHANGE_SCHEMA).parquet(target_path)
+    target.merge(source)
+    return target.read()
 
 
 @dataclass
@@ -306,7 +307,7 @@ def layered_batch(
 def incremental_curate(
     spark: SparkSession,
     changes: DataFrame,
-    target_path: str,
+    target: StateTable,
     batch_day: str = "ingested_at",
 ) -> DataFrame:
     """Load the change feed into the current-state table in daily arrival
@@ -324,5 +325,5 @@ def incremental_curate(
     rows = rows.withColumn("_batch", F.to_date(F.col(batch_day)))
     per_batch = dedup.latest_per_key(rows, ["party_key", "_batch"], CUSTOMER_VERSION_ORDER).drop("_batch")
     winners = materialize(dedup.latest_per_key(per_batch, ["party_key"]).select(*CHANGE_COLUMNS), "batch-winners")
-    upsert.upsert(spark, winners, target_path, ["party_key"], newer_only=True)
-    return spark.read.schema(CHANGE_SCHEMA).parquet(target_path)
+    target.merge(winners, newer_only=True)
+    return target.read()

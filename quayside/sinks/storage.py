@@ -3,8 +3,10 @@ the same code runs on local disk, HDFS or object stores."""
 
 from __future__ import annotations
 
+import uuid
 from dataclasses import dataclass
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import SparkSession
 
 
@@ -58,3 +60,47 @@ def list_data_files(spark: SparkSession, path: str, suffix: str = ".parquet") ->
         ):
             out.append(DataFile(str(p), int(status.getLen())))
     return out
+
+
+def publish_once(spark: SparkSession, path: str, text: str) -> bool:
+    """Create a small file in one step; False when it exists already.
+
+    The text is written beside the folder first and renamed into it, so a
+    reader sees the whole file or none.
+    """
+    jvm = spark.sparkContext._jvm
+    fs, target = _fs_and_path(spark, path)
+    folder = target.getParent()
+    draft = jvm.org.apache.hadoop.fs.Path(folder.getParent(), f"_draft-{uuid.uuid4().hex}")
+    fs.mkdirs(folder)
+    out = fs.create(draft)
+    out.write(bytearray(text.encode()))
+    out.close()
+    rename = getattr(jvm.org.apache.hadoop.fs, "Options$Rename")
+    context = jvm.org.apache.hadoop.fs.FileContext.getFileContext(fs.getUri(), spark.sparkContext._jsc.hadoopConfiguration())
+    try:
+        context.rename(fs.makeQualified(draft), fs.makeQualified(target), spark.sparkContext._gateway.new_array(rename, 0))
+    except Py4JJavaError as error:
+        fs.delete(draft, False)
+        if "FileAlreadyExists" in error.java_exception.getClass().getName():
+            return False
+        raise
+    return True
+
+
+def read_text(spark: SparkSession, path: str) -> str:
+    """The text of a small file."""
+    fs, file = _fs_and_path(spark, path)
+    stream = fs.open(file)
+    try:
+        return spark.sparkContext._jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8")
+    finally:
+        stream.close()
+
+
+def last_name(spark: SparkSession, folder: str) -> str | None:
+    """The greatest file name of a folder, None when there is none."""
+    fs, root = _fs_and_path(spark, folder)
+    if not fs.exists(root):
+        return None
+    return max((n for n in (f.getPath().getName() for f in fs.listStatus(root)) if not n.startswith((".", "_"))), default=None)

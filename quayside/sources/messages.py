@@ -17,12 +17,7 @@ from quayside.schemas import CHANGE_COLUMNS, MESSAGE_SCHEMA
 def decode_json_messages(messages: DataFrame) -> DataFrame:
     """One typed row per message: ``msg_offset``, the seven change fields and
     ``is_malformed`` (the value is not a JSON object)."""
-    value = F.col("value")
-    return messages.select(
-        "msg_offset",
-        *jm.change_fields(value),
-        jm.is_malformed(value).alias("is_malformed"),
-    )
+    return jm.with_parsed(messages).select("msg_offset", *jm.change_fields(), "is_malformed")
 
 
 def conform_records(messages: DataFrame, arrival_col: str = "published_at") -> DataFrame:
@@ -31,11 +26,9 @@ def conform_records(messages: DataFrame, arrival_col: str = "published_at") -> D
     ``ingested_at`` is the time the row reached us (by default the message's
     publish time), whatever the producer wrote in the JSON.
     """
-    value = F.col("value")
-    fields = [c for c in jm.change_fields(value)]
-    by_name = dict(zip(CHANGE_COLUMNS, fields, strict=True))
+    by_name = dict(zip(CHANGE_COLUMNS, jm.change_fields(), strict=True))
     by_name["ingested_at"] = F.col(arrival_col).cast("timestamp").alias("ingested_at")
-    return messages.select("msg_offset", *[by_name[c] for c in CHANGE_COLUMNS])
+    return jm.with_parsed(messages).select("msg_offset", *[by_name[c] for c in CHANGE_COLUMNS])
 
 
 def message_decode_report(messages: DataFrame) -> DataFrame:

@@ -10,14 +10,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from quayside.operators import dedup, layers, upsert
+from quayside.operators import dedup, layers
 from quayside.operators.expectations import customer_suite_rows
 from quayside.schemas import CHANGE_COLUMNS
+from quayside.session import materialize
+from quayside.sinks.state_table import StateTable
+from quayside.sinks.writers import replace_partition
 
 log = logging.getLogger(__name__)
 
-from quayside.sinks.writers import replace_partition
-
 BATCH_COL = "batch_id"
 
 
@@ -110,19 +111,19 @@ def layer_writer(root: str, as_of: dt.date, clock: Callable[[], dt.datetime] | N
     return sink
 
 
-def newer_state(target_path: str) -> Callable[[DataFrame, int], None]:
+def newer_state(target: StateTable, writer: str = "stream") -> Callable[[DataFrame, int], None]:
     """Sink merging each batch into a current-state table: the batch's first
     row per key replaces the stored row only when it is later in version
     order; new keys are inserted. Replays and late, stale versions change
-    nothing, whatever the batch boundaries."""
+    nothing, whatever the batch boundaries. A batch writes its own rows only,
+    and one that was merged before a restart is skipped."""
 
     def sink(batch: DataFrame, batch_id: int) -> None:
-        rows = batch.filter(F.col("party_key").isNotNull()).select(*CHANGE_COLUMNS)
-        if rows.isEmpty():
+        if batch_id <= target.last_batch(writer):
             return
-        spark = batch.sparkSession
-        winners = dedup.latest_per_key(rows, ["party_key"])
-        upsert.upsert(spark, winners, target_path, ["party_key"], newer_only=True)
+        rows = batch.filter(F.col("party_key").isNotNull()).select(*CHANGE_COLUMNS)
+        winners = materialize(dedup.latest_per_key(rows, ["party_key"]), "batch-winners")
+        target.merge(winners, newer_only=True, batch=(writer, batch_id))
 
     return sink
 

@@ -13,8 +13,9 @@ import os
 from pyspark.errors import StreamingQueryException
 
 from quayside.operators import dedup
-from quayside.schemas import CHANGE_COLUMNS, MESSAGE_SCHEMA
+from quayside.schemas import CHANGE_COLUMNS, CHANGE_SCHEMA, MESSAGE_SCHEMA
 from quayside.session import work_path
+from quayside.sinks.state_table import StateTable
 from quayside.sources import messages as msg
 from quayside.streaming import aggregates, sinks
 
@@ -79,9 +80,9 @@ def test_layers_stream_equals_batch_and_replay_adds_nothing(spark):
 
 def test_upsert_stream_keeps_newest_whatever_the_batches(spark):
     log = write_log(spark)
-    target = work_path(spark, "state")
+    target = StateTable(spark, work_path(spark, "state"), CHANGE_SCHEMA)
     sinks.run_available(decoded_stream(spark, log), sinks.newer_state(target), work_path(spark, "ck")).awaitTermination()
-    streamed = sorted_rows(spark.read.parquet(target).select(*CHANGE_COLUMNS))
+    streamed = sorted_rows(target.read())
     batch = msg.decode_json_messages(all_messages(spark)).select(*CHANGE_COLUMNS)
     assert streamed == sorted_rows(dedup.current_state(batch))
     assert {r[0]: r[2] for r in streamed}["1"] == "B"
