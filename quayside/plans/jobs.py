@@ -21,7 +21,7 @@ from quayside.operators import dedup, layers, reports, upsert, validation
 from quayside.operators.expectations import customer_suite_rows
 from quayside.plans.ingest import stamp_run_metadata
 from quayside.schemas import CHANGE_COLUMNS, CHANGE_SCHEMA, FEED_SCHEMA, SNAPSHOT_COLUMNS
-from quayside.session import materialize
+from quayside.session import materialize, work_path
 from quayside.sinks import writers
 from quayside.sinks.state_table import StateTable
 from quayside.sinks.storage import path_exists
@@ -222,6 +222,67 @@ def backfill(
     return Backfill(target, per_run)
 
 
+def reconciled_runs(
+    spark: SparkSession,
+    runs: DataFrame,
+    drops_root: str,
+    published_path: str,
+    log_path: str,
+    environment: str = "prod",
+    max_missing: float = 0.01,
+) -> DataFrame:
+    """Stage the drop of every run, compare it with its source, and publish
+    only what reconciles. Returns the run log, which is also written.
+
+    A run is ``no_data`` without a drop, ``failed`` when nothing was staged or
+    more than ``max_missing`` of the source rows are absent from it, else
+    ``published``. Runs of one day stage the same rows, so all days are staged
+    and counted at once, from the files as written. Published days are merged
+    into the table on ``(client_id, ingestion_date)``; a failed run leaves it
+    as it is. ``target_total_count`` is the table's size after the run, in
+    order of request: a day adds its new rows with its first published run.
+    """
+    chosen = materialize(runs.where(F.col("environment") == environment).select(
+        "run_id", "run_date", "requested_at", F.date_format("run_date", "yyyy-MM-dd").alias("day")), "runs")
+    days = [r["run_date"] for r in chosen.select("run_date").distinct().collect()]  # a value per day
+    drops = scan_drops(spark, drops_root, days).withColumn("ingestion_date", F.date_format("drop_date", "yyyy-MM-dd"))
+    reduced = dedup.latest_per_key(drops.where("client_id is not null"), ["ingestion_date", "client_id"], CLIENT_VERSION_ORDER)
+    stage = work_path(spark, "staged-runs")
+    staged_rows = reduced.select(*SNAPSHOT_COLUMNS, "ingestion_date")
+    writers.write_partitioned(staged_rows, stage)
+    staged = writers.read_partitioned(spark, stage, staged_rows.schema)
+
+    status = F.when(F.coalesce("source_count", F.lit(0)) == 0, "no_data").when(
+        (F.coalesce("staged_count", F.lit(0)) == 0)
+        | (F.col("source_count") - F.col("staged_count") > F.lit(max_missing) * F.col("source_count")), "failed").otherwise("published")
+    audit = materialize(_rows_by_day(drops, "source_count").join(_rows_by_day(staged, "staged_count"), "day", "left").withColumn(
+        "status", status), "audit")
+    good = F.broadcast(audit.where("status = 'published'").select(F.col("day").alias("ingestion_date")))  # a row per day
+    held = (writers.read_partitioned(spark, published_path, staged_rows.schema) if path_exists(spark, published_path)
+            else spark.createDataFrame([], staged_rows.schema))
+    before = materialize(_rows_by_day(held, "held"), "held")
+    publish = staged.join(good, "ingestion_date", "left_semi").select(*staged_rows.columns)
+    if not publish.isEmpty():
+        upsert.upsert_partition(spark, publish, published_path)
+    after = (_rows_by_day(writers.read_partitioned(spark, published_path, staged_rows.schema), "rows") if path_exists(
+        spark, published_path) else before.withColumnRenamed("held", "rows"))
+
+    added = after.join(before, "day", "left").select("day", (F.col("rows") - F.coalesce("held", F.lit(0))).alias("added"))
+    total = before.agg(F.coalesce(F.sum("held"), F.lit(0))).first()[0]
+    first = F.row_number().over(Window.partitionBy("day").orderBy("requested_at", "run_id")) == 1
+    order = Window.orderBy("requested_at", "run_id").rowsBetween(Window.unboundedPreceding, 0)  # a row per run
+    log_rows = (
+        chosen.join(audit, "day", "left").join(added, "day", "left")
+        .withColumn("status", F.coalesce("status", F.lit("no_data")))
+        .withColumn("new", F.when(first & (F.col("status") == "published"), F.coalesce("added", F.lit(0))).otherwise(0))
+        .select("run_id", "run_date", "status", F.coalesce("source_count", F.lit(0)).alias("source_count"),
+                F.coalesce("staged_count", F.lit(0)).alias("staged_count"),
+                (F.lit(total) + F.sum("new").over(order)).alias("target_total_count"))
+    )
+    log_rows.write.mode("overwrite").parquet(log_path)
+    return spark.read.parquet(log_path)
+
+
 def _rows_by_day(snapshots: DataFrame, name: str) -> DataFrame:
     return snapshots.groupBy(F.col("ingestion_date").alias("day")).agg(F.count(F.lit(1)).alias(name))
 

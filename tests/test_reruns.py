@@ -2,12 +2,15 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import functions as F
 
 from quayside.functions.dates import iso_timestamp
 from quayside.functions.json_messages import is_malformed
 from quayside.plans import jobs
 from quayside.sinks import maintenance, writers
+from quayside.sources import feed
 
 HEADER = "party_key,source_updated_at,name,dob,country,is_deleted,ingested_at"
 
@@ -43,3 +46,31 @@ def test_only_full_times_and_whole_objects_decode(spark):
     values = ['{"party_key":"1"} x', "{'party_key':'1'}", '{"a":1},{"b":2}', "[1]", '{"party_key":"1"}', ' {"a":{"b":[1]}} ']
     bad = spark.createDataFrame([(v,) for v in values], "v string").select(is_malformed(F.col("v")).alias("bad"))
     assert [r["bad"] for r in bad.collect()] == [True] * 4 + [False] * 2
+
+
+def test_quoted_headers_and_files_with_a_header_only(spark):
+    # made up: two deliveries without defects
+    quoted = ",".join(f'"{name}"' for name in HEADER.split(","))
+    lines = [("party_delta_2024-01-05_1.csv", 1, quoted), ("party_delta_2024-01-05_1.csv", 2, 'k,,"a, ""b""",,,,'),
+             ("party_delta_2024-01-06_1.csv", 1, HEADER)]
+    table = spark.createDataFrame(lines, "file_name string, line_no long, line string")
+    assert {r["present"] for r in feed.enforce_schema(table).collect()} == {True, None}
+    assert sorted(tuple(r)[2:] for r in feed.feed_file_report(table).collect()) == [(0, 0, True), (1, 0, True)]
+
+
+def test_only_runs_that_reconcile_are_published(spark, tmp_path):
+    # made up: the second day lacks the ids of most rows, the third has no drop
+    at = dt.datetime(2024, 1, 1)
+    row = lambda i, day: (i, f"n{i}", "US", "retail", "active", 1.0, at, dt.date(2024, 1, day))
+    drops = spark.createDataFrame([row(i, 1) for i in range(5)] + [row(None, 2), row(1, 2)], "client_id long, name string, country string, "
+                                  "segment string, status string, balance double, updated_at timestamp, date date")
+    drops.write.partitionBy("date").parquet(str(tmp_path / "drops"))
+    runs = spark.createDataFrame(
+        [(f"r{i}", dt.date(2024, 1, d), "prod", at + dt.timedelta(hours=i)) for i, d in enumerate((2, 1, 3, 1))],
+        "run_id string, run_date date, environment string, requested_at timestamp")
+    want = [("r0", "failed", 2, 1, 0), ("r1", "published", 5, 5, 5), ("r2", "no_data", 0, 0, 5), ("r3", "published", 5, 5, 5)]
+    run = lambda: [(r["run_id"], r["status"], r["source_count"], r["staged_count"], r["target_total_count"]) for r in jobs.reconciled_runs(
+        spark, runs, str(tmp_path / "drops"), str(tmp_path / "published"), str(tmp_path / "log")).orderBy("run_id").collect()]
+    assert run() == want
+    assert {r[4] for r in run()} == {5}  # again: nothing is added
+    assert spark.read.parquet(str(tmp_path / "published")).count() == 5
