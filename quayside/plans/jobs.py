@@ -13,7 +13,7 @@ import datetime as dt
 import logging
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from quayside.functions.ordering import CUSTOMER_VERSION_ORDER, VersionOrder
@@ -388,3 +388,33 @@ def incremental_curate(
     winners = materialize(dedup.latest_per_key(per_batch, ["party_key"]).select(*CHANGE_COLUMNS), "batch-winners")
     target.merge(winners, newer_only=True)
     return target.read()
+
+
+@dataclass
+class BackedOut:
+    restored: DataFrame
+    removed: DataFrame
+
+
+def back_out_load(target: StateTable, history: DataFrame, is_bad: Column) -> BackedOut:
+    """Give every customer the state it would have without a bad load.
+
+    ``history`` has all rows that the table was built from and ``is_bad``
+    tells those of the bad load. Only keys that the bad load touched are
+    computed anew; a key whose stored row did not come from it keeps that row,
+    and one known from bad rows only goes. Returns the rows that were
+    ``restored`` and the keys ``removed``; a second run changes nothing.
+    """
+    bad = F.coalesce(is_bad, F.lit(False))
+    keyed = history.where("party_key is not null")
+    touched = materialize(keyed.where(bad).select("party_key").distinct(), "touched")
+    if touched.count() <= upsert.BROADCAST_MAX_KEYS:
+        touched = F.broadcast(touched)
+    good = dedup.latest_per_key(keyed.where(~bad).join(touched, "party_key", "left_semi")).select(*CHANGE_COLUMNS)
+    stored = target.read().join(touched, "party_key", "left_semi").select(*CHANGE_COLUMNS)
+    # both have a row per key, so what is not stored as it should be is to be restored
+    restored = materialize(good.exceptAll(stored), "restored")
+    removed = materialize(stored.join(good, "party_key", "left_anti").select("party_key"), "removed")
+    target.merge(restored)
+    target.remove(removed)
+    return BackedOut(restored, removed)

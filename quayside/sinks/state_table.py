@@ -16,7 +16,7 @@ from __future__ import annotations
 import json
 import uuid
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -39,11 +39,13 @@ class MergeConflict(RuntimeError):
 @dataclass(frozen=True)
 class Segment:
     """Rows written by one merge: ``replaces`` tells whether they win over
-    stored rows in any case, or only when they come first in version order."""
+    stored rows in any case, or only when they come first in version order.
+    Rows of a segment that ``removes`` stand for keys that are no longer there."""
 
     folder: str
     rows: int
     replaces: bool
+    removes: bool = False
 
 
 class StateTable:
@@ -64,12 +66,12 @@ class StateTable:
         if not publish_once(self.spark, f"{self.path}/manifests/{version:012d}.json", text):
             raise MergeConflict(f"version {version} of {self.path} exists")
 
-    def _write(self, rows: DataFrame, replaces: bool, count: int | None = None) -> Segment:
+    def _write(self, rows: DataFrame, count: int | None = None) -> Segment:
         """Store rows in key order, so that a lookup skips most files."""
         folder = f"data-{uuid.uuid4().hex}"
         rows.select(*self.schema.fieldNames()).repartitionByRange(*self.keys).sortWithinPartitions(*self.keys).write.parquet(
             f"{self.path}/{folder}")
-        return Segment(folder, self._segment(folder).count() if count is None else count, replaces)
+        return Segment(folder, self._segment(folder).count() if count is None else count, True)
 
     def _segment(self, folder: str) -> DataFrame:
         return self.spark.read.schema(self.schema).parquet(f"{self.path}/{folder}")
@@ -84,22 +86,32 @@ class StateTable:
     def merge(self, source: DataFrame, newer_only: bool = False, batch: tuple[str, int] | None = None) -> None:
         """Merge rows with distinct keys: new keys are added, rows of known
         ones replaced whole, or, with ``newer_only``, only by rows that come
-        first in version order. Nothing is deleted.
+        first in version order. No key goes.
 
         ``batch`` names a writer and its batch number; a batch that was merged
         already changes nothing. Raises ``MergeConflict`` if another writer was
         faster. ``source`` is read twice, so it should be a stored table.
         """
+        self._add(source, batch, replaces=not newer_only)
+
+    def remove(self, keys: DataFrame) -> None:
+        """Take the rows of distinct keys out of the table. A later merge can bring a key back."""
+        empty = [F.lit(None).cast(f.dataType).alias(f.name) for f in self.schema if f.name not in self.keys]
+        self._add(keys.select(*self.keys, *empty), None, replaces=True, removes=True)
+
+    def _add(self, source: DataFrame, batch: tuple[str, int] | None, **kind: bool) -> None:
         manifest = self._manifest()
         if batch and batch[1] <= manifest["batches"].get(batch[0], -1):
             return
         check = require_mergeable(source, self.keys)
         segments = [Segment(**s) for s in manifest["segments"]]
+        if not segments and kind.get("removes"):
+            return
         if check.rows or not segments:
-            segments.append(self._write(source, not newer_only, check.rows))
+            segments.append(replace(self._write(source, check.rows), **kind))
         deltas = segments[1:]
         if len(deltas) > MAX_DELTAS or sum(s.rows for s in deltas) > MAX_DELTA_SHARE * segments[0].rows:
-            segments = [self._write(self._merged(segments), True)]
+            segments = [self._write(self._merged(segments))]
         self._publish(manifest, segments, manifest["batches"] | (dict([batch]) if batch else {}))
 
     def read(self) -> DataFrame:
@@ -115,14 +127,15 @@ class StateTable:
             return stored
         changed = None
         for turn, delta in enumerate(deltas, 1):
-            rows = self._segment(delta.folder).withColumns({"__turn": F.lit(turn), "__replaces": F.lit(delta.replaces)})
+            rows = self._segment(delta.folder).withColumns({"__turn": F.lit(turn), "__replaces": F.lit(delta.replaces), "__removed": F.lit(delta.removes)})
             changed = changed.unionByName(rows) if changed else rows
         keys = changed.select(*self.keys).distinct()
         if sum(d.rows for d in deltas) <= BROADCAST_MAX_KEYS:
             keys = F.broadcast(keys)
-        touched = stored.join(keys, self.keys, "left_semi").withColumns({"__turn": F.lit(0), "__replaces": F.lit(True)})
+        touched = stored.join(keys, self.keys, "left_semi").withColumns({
+            "__turn": F.lit(0), "__replaces": F.lit(True), "__removed": F.lit(False)})
         # rows from before the last replacing one no longer count
         last = F.max(F.when(F.col("__replaces"), F.col("__turn"))).over(Window.partitionBy(*self.keys))
         alive = touched.unionByName(changed).withColumn("__last", last).where("__last is null or __turn >= __last")
-        settled = latest_per_key(alive, self.keys, self.order).select(*self.schema.fieldNames())
+        settled = latest_per_key(alive, self.keys, self.order).where("not __removed").select(*self.schema.fieldNames())
         return stored.join(keys, self.keys, "left_anti").unionByName(settled)

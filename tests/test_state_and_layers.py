@@ -9,7 +9,9 @@ import random
 
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import functions as F
 
+from quayside.plans import jobs
 from quayside.schemas import CHANGE_SCHEMA, MESSAGE_SCHEMA
 from quayside.session import work_path
 from quayside.sinks import state_table
@@ -78,6 +80,20 @@ def test_a_failed_merge_leaves_the_old_table(spark, monkeypatch, step):
     assert names(table) == {"1": "B", "2": "A", "3": "C"}
 
 
+def test_a_bad_load_is_backed_out(spark):
+    # the load of day 5 brought "new" and changed "1"; "2" had a later version, "old" no bad row
+    history = [row("1", 1), row("1", 5, "bad"), row("new", 5, "bad"), row("2", 5, "bad"), row("2", 7, "C"), row("old", 2)]
+    table = StateTable(spark, work_path(spark, "state"), CHANGE_SCHEMA)
+    table.merge(spark.createDataFrame([history[i] for i in (1, 2, 4, 5)], CHANGE_SCHEMA))
+    bad = F.to_date("ingested_at") == F.lit(dt.date(2024, 1, 5))
+    for restored, removed in ((["1"], ["new"]), ([], [])):
+        done = jobs.back_out_load(table, spark.createDataFrame(history, CHANGE_SCHEMA), bad)
+        assert [r[0] for r in done.restored.collect()] == restored and [r[0] for r in done.removed.collect()] == removed
+        assert names(table) == {"1": "A", "2": "C", "old": "A"}
+    table.merge(spark.createDataFrame([row("new", 6, "D")], CHANGE_SCHEMA), newer_only=True)
+    assert names(table)["new"] == "D"
+
+
 def test_the_slower_of_two_writers_changes_nothing(spark, monkeypatch):
     table = StateTable(spark, work_path(spark, "state"), CHANGE_SCHEMA)
     table.merge(spark.createDataFrame([row("1", 1)], CHANGE_SCHEMA))
