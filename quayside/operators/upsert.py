@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from quayside.functions.ordering import CUSTOMER_VERSION_ORDER, VersionOrder
 from quayside.operators.dedup import latest_per_key
 from quayside.sinks.storage import path_exists
-from quayside.sinks.writers import replace_staged
+from quayside.sinks.writers import replace_partitions, replace_staged
 
 # Above this many source keys the merge shuffles instead of broadcasting.
 BROADCAST_MAX_KEYS = 2_000_000
@@ -139,7 +139,7 @@ def upsert_partition(
     target = spark.read.schema(source.schema).parquet(target_path)
     touched = target.filter(F.col(partition_col).isin(days))
     merged = merge_frames(touched, source, all_keys, source_rows=check.rows)
-    replace_staged(spark, merged, target_path, partition_by=[partition_col], dynamic=True)
+    replace_partitions(merged, target_path, [partition_col])
     return check
 
 

@@ -279,8 +279,14 @@ UNION ALL SELECT 'name_not_null', p6, n - p6 FROM r
 
 
 def expect_drop(spark: SparkSession, tables_dir: str) -> DataFrame:
-    kept, _ = ex.expect_drop(_changes(spark, tables_dir), customer_drop_rules())
-    return kept
+    """Write the rows that keep all drop rules, and a table of how many rows
+    broke each; returns the kept rows."""
+    rules = customer_drop_rules()
+    kept, seen = ex.expect_drop(_changes(spark, tables_dir), rules)
+    stored = _written(kept, "kept")
+    counts = [(name, seen.get[name]) for name, _ in rules]  # filled by the write
+    _written(spark.createDataFrame(counts, "rule string, violation_count long"), "dropped-per-rule")
+    return stored
 
 
 EXPECT_DROP_SQL = (

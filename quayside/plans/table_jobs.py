@@ -38,17 +38,17 @@ def append_balanced(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def append_by_key(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Append the feed in 16 files with every key in one file."""
+    """Append the feed as one load in 16 files with every key in one file."""
     path = work_path(spark, "raw-by-key")
-    writers.append_by_key(_changes(spark, tables_dir), path, 16, ["party_key"])
-    return spark.read.parquet(path)
+    writers.append_by_key(_changes(spark, tables_dir), path, "load-1", 16, ["party_key"])
+    return spark.read.parquet(path).select(*CHANGE_COLUMNS)
 
 
 def append_coalesced(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Append the feed in at most 4 files without a shuffle."""
+    """Append the feed as one load in at most 4 files without a shuffle."""
     path = work_path(spark, "raw-coalesced")
-    writers.append_coalesced(_changes(spark, tables_dir), path, 4)
-    return spark.read.parquet(path)
+    writers.append_coalesced(_changes(spark, tables_dir), path, "load-1", 4)
+    return spark.read.parquet(path).select(*CHANGE_COLUMNS)
 
 
 def write_partitioned(spark: SparkSession, tables_dir: str) -> DataFrame:

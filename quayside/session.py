@@ -72,11 +72,14 @@ def checkpoint_root(spark: SparkSession) -> str:
 
     On a cluster this setting names storage every executor can reach, and all
     intermediate tables of the package go below it. Only when the session has
-    no such setting (a local run) is a fresh local folder created and set.
+    no such setting in a local run is a fresh local folder created and set;
+    a cluster without it is refused, as its executors could not share one.
     """
     root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
         root = spark.sparkContext.getConf().get("spark.checkpoint.dir", None)
+    if not root and not spark.sparkContext.master.startswith("local"):
+        raise RuntimeError("set spark.checkpoint.dir to a folder that all executors reach")
     if not root:
         root = tempfile.mkdtemp(prefix="quayside-")
         spark.conf.set("spark.checkpoint.dir", root)

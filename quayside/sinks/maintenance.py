@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 from quayside.sinks.storage import list_data_files
-from quayside.sinks.writers import TARGET_FILE_BYTES, replace_staged
+from quayside.sinks.writers import TARGET_FILE_BYTES, replace_partitions, replace_staged
 
 
 def file_stats(spark: SparkSession, path: str, suffix: str = ".parquet") -> DataFrame:
@@ -64,8 +64,7 @@ def compact(spark: SparkSession, path: str, target_bytes: int = TARGET_FILE_BYTE
     least one file in each.
 
     Input partitions are merged without a shuffle (``coalesce``). The new
-    files are staged before the table is replaced, never written over the
-    folder being read. A table already at or below that file count is left
+    files are complete before they take the place of the old ones. A table already at or below that file count is left
     as it is and its files are reported as skipped.
     """
     started = time.monotonic()
@@ -81,7 +80,7 @@ def compact(spark: SparkSession, path: str, target_bytes: int = TARGET_FILE_BYTE
         # text keeps the folder names as they are
         schema = StructType([StructField(f.name, StringType()) if f.name in columns else f for f in df.schema])
         df = spark.read.schema(schema).parquet(path).hint("rebalance", *columns)
-        replace_staged(spark, df, path, partition_by=columns)
+        replace_partitions(df, path, columns)
     else:
         replace_staged(spark, df.coalesce(want), path, num_files=want)
     after = list_data_files(spark, path)

@@ -42,16 +42,17 @@ def replace_partition(df: DataFrame, path: str, column: str, value: object) -> N
         f"{path.rstrip('/')}/{column}={quote(str(value), safe=' ')}")
 
 
-def append_by_key(df: DataFrame, path: str, num_files: int, keys: Sequence[str]) -> None:
-    """Append so that all rows of a key land in the same file (hash
-    partitioning on the key; a hot key makes its file large)."""
-    df.repartition(num_files, *keys).write.mode("append").parquet(path)
+def append_by_key(df: DataFrame, path: str, load_id: str, num_files: int, keys: Sequence[str]) -> None:
+    """Append a load so that all rows of a key land in the same file (hash
+    partitioning on the key; a hot key makes its file large). The same load id
+    again replaces the load."""
+    replace_partition(df.repartition(num_files, *keys), path, "load_id", load_id)
 
 
-def append_coalesced(df: DataFrame, path: str, num_files: int) -> None:
-    """Append with at most ``num_files`` files by merging input partitions,
-    without a shuffle."""
-    df.coalesce(num_files).write.mode("append").parquet(path)
+def append_coalesced(df: DataFrame, path: str, load_id: str, num_files: int) -> None:
+    """Append a load with at most ``num_files`` files by merging input
+    partitions, without a shuffle. The same load id again replaces the load."""
+    replace_partition(df.coalesce(num_files), path, "load_id", load_id)
 
 
 def overwrite_table(df: DataFrame, path: str | None = None, table: str | None = None,
@@ -66,34 +67,32 @@ def overwrite_table(df: DataFrame, path: str | None = None, table: str | None =
         writer.parquet(path)
 
 
-def replace_staged(spark: SparkSession, df: DataFrame, path: str,
-                   partition_by: Sequence[str] = (), dynamic: bool = False,
-                   num_files: int | None = None) -> None:
+def replace_staged(spark: SparkSession, df: DataFrame, path: str, num_files: int | None = None) -> None:
     """Replace a table with a result that may read the same table.
 
     The result is first written in full to a staging folder under the
     checkpoint root, then copied over the table, then the staging folder
     (made here) is removed. A single writer is assumed; the replacement is not
-    atomic. With ``dynamic`` only the partitions present in the result are
-    replaced.
+    atomic. Tables addressed by name are replaced in one step instead.
     """
     stage = work_path(spark, "stage")
-    writer = df.write.mode("overwrite")
-    if partition_by:
-        writer = writer.partitionBy(*partition_by)
-    writer.parquet(stage)
+    df.write.parquet(stage)
     staged = spark.read.schema(df.schema).parquet(stage)
     if num_files is not None:
         staged = staged.coalesce(num_files)
-    out = staged.write.mode("overwrite")
-    if dynamic:
-        out = out.option("partitionOverwriteMode", "dynamic")
-    if partition_by:
-        out = out.partitionBy(*partition_by)
-    out.parquet(path)
+    staged.write.mode("overwrite").parquet(path)
     remove_own_folder(spark, stage)
 
 
+def replace_partitions(df: DataFrame, path: str, partition_by: Sequence[str]) -> None:
+    """Replace the partitions that a result has rows for, written once.
+
+    The result may read the same table: Spark writes it beside the table and
+    exchanges the folders after every task has ended.
+    """
+    df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(*partition_by).parquet(path)
+
+
 def write_partitioned(df: DataFrame, path: str, partition_col: str = "ingestion_date",
                       mode: str = "append") -> None:
     """Write with one folder per value of ``partition_col``. Rows are gathered

@@ -86,7 +86,7 @@ def test_csv_files_are_read_strictly(spark, tmp_path):
     assert (row["party_key"], row["name"], row["dob"]) == ("7", 'Doe, "J"', dt.date(2000, 2, 29))
     (tmp_path / "b.csv").write_text(f"{header}\n{good.replace('2000-02-29', 'soon')}\n")
     with pytest.raises(Exception, match="(?i)malformed"):
-        feed.read_csv_strict(spark, str(tmp_path)).collect()
+        feed.read_csv_strict(spark, str(tmp_path)).count()
 
 
 def test_a_layer_is_followed_as_a_stream(spark):

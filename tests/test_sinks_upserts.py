@@ -111,7 +111,7 @@ def test_append_balanced_even_files_and_rerun_replaces(spark, feed_rows):
 
 def test_append_by_key_puts_each_key_in_one_file(spark, feed_rows):
     path = work_path(spark, "bykey")
-    writers.append_by_key(feed_rows, path, 16, ["party_key"])
+    writers.append_by_key(feed_rows, path, "load-1", 16, ["party_key"])
     seen = {}
     for i, keys in enumerate(_file_keys(path)):
         for k in set(keys):
