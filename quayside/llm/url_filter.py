@@ -24,12 +24,17 @@ from pyspark.sql.types import ArrayType, StringType
 MAX_WORD = 20
 LISTED_SHARE = 1e-5  # of all counted words, added to each word of the classifier
 
-# Words of labelled example URLs: topics to block and topics to allow.
-BLOCKED_TOPICS = """adult bet betting bingo bonus casino cheap crack escort farm jackpot keygen loan loans nude
-payday pharmacy pill pills poker porn replica sex slots spam torrent viagra warez win xxx""".split()
-ALLOWED_TOPICS = """about archive art article blog book city community culture docs education food forum garden
-guide health history home library magazine map museum music nature news school science shop sport travel
-university weather wiki work""".split()
+# Words of labelled example URLs: topics to block and topics to allow. Both
+# lists are about equally long, so that one word of either weighs the same.
+BLOCKED_TOPICS = """ads adserver adult advert adverts affiliate bet bets betting bingo bonus casino casinos cheap
+clickbait crack cracked escort escorts farm gamble gambling jackpot keygen loan loans lottery nude nudes payday pharmacy
+phishing pill pills poker popup popups porn porno replica replicas roulette sex sexy slot slots spam spammer torrent
+torrents track tracker trackers tracking viagra warez win winner xxx""".split()
+ALLOWED_TOPICS = """about academy archive archives art article articles blog blogs book books church city college
+community cooking culture docs education events food forum forums garden gardening guide guides health history home
+journal kitchen library local magazine maps map museum museums music nature news paper poetry press recipes research
+school schools science shop software sport sports story theatre travel university village weather wiki work
+workshop""".split()
 
 
 @dataclass(frozen=True)

@@ -79,3 +79,13 @@ def test_joined_names_are_split_without_their_words_in_pages(spark, tmp_path):
     spark.createDataFrame(pages, "page_id long, url string, html string").write.parquet(str(tmp_path / "pages.parquet"))
     got = queries.url_verdicts(spark, str(tmp_path)).collect()
     assert {r["page_id"]: r["verdict"] for r in got} == dict(enumerate(urls.values()))
+
+
+def test_one_listed_word_decides(spark):
+    # made-up addresses
+    weights = url_filter.topic_weights(url_filter.BLOCKED_TOPICS, url_filter.ALLOWED_TOPICS)
+    assert min(weights[w] for w in url_filter.BLOCKED_TOPICS) > 1 and max(weights[w] for w in url_filter.ALLOWED_TOPICS) < -1
+    urls = {"http://free-bets.net/en": "block", "http://ads-track.net/": "block", "http://city-news.net/win": "allow", "http://a-b.net/": "allow"}
+    counts = spark.createDataFrame([("free", 50), ("the", 500)], "word string, count long")
+    pages = spark.createDataFrame([(u,) for u in urls], "url string")
+    assert {r["url"]: r["verdict"] for r in url_filter.judge_urls(pages, counts).collect()} == urls
