@@ -46,22 +46,31 @@ def is_data_file(name: str, suffix: str = ".parquet") -> bool:
 
 def list_data_files(spark: SparkSession, path: str, suffix: str = ".parquet") -> list[DataFile]:
     """Data files below a table folder, recursively (partition folders
-    included). Uses the file system listing only; no file is opened."""
+    included). Uses the file system listing only; no file is opened. Folders
+    are listed plainly, as block locations cost a call for each file."""
     fs, hpath = _fs_and_path(spark, path)
     if not fs.exists(hpath):
         return []
-    it = fs.listFiles(hpath, True)
     out: list[DataFile] = []
-    while it.hasNext():
-        status = it.next()
-        p = status.getPath()
-        if is_data_file(p.getName(), suffix) and not any(
-            part.startswith(("_", ".")) for part in str(p.getParent()).split("/")[-1:]
-        ):
-            out.append(DataFile(str(p), int(status.getLen())))
+    folders = [hpath]
+    while folders:
+        folder = folders.pop()
+        bookkeeping = folder.getName().startswith(("_", "."))
+        for status in fs.listStatus(folder):
+            p = status.getPath()
+            if status.isDirectory():
+                folders.append(p)
+            elif is_data_file(p.getName(), suffix) and not bookkeeping:
+                out.append(DataFile(str(p), int(status.getLen())))
     return out
 
 
+def count_files(spark: SparkSession, path: str) -> int:
+    """The number of files below a folder, counted without listing them here."""
+    fs, hpath = _fs_and_path(spark, path)
+    return int(fs.getContentSummary(hpath).getFileCount())
+
+
 def publish_once(spark: SparkSession, path: str, text: str) -> bool:
     """Create a small file in one step; False when it exists already.
 

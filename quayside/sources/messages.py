@@ -6,12 +6,15 @@ The same functions serve a batch table and a streaming DataFrame.
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from quayside.functions import json_messages as jm
 from quayside.schemas import CHANGE_COLUMNS, MESSAGE_SCHEMA
+from quayside.sinks.storage import count_files
 
 
 def decode_json_messages(messages: DataFrame) -> DataFrame:
@@ -56,13 +59,18 @@ def message_decode_report(messages: DataFrame) -> DataFrame:
     ).orderBy("msg_partition")
 
 
-def read_message_log(spark: SparkSession, path: str, files_per_batch: int = 1) -> DataFrame:
+def read_message_log(spark: SparkSession, path: str, files_per_batch: int = 1, max_batches: int | None = None) -> DataFrame:
     """Open a folder of message-log segment files as a stream.
 
     Each segment is a Parquet file of messages; ``files_per_batch`` segments
-    form one micro-batch. A log connector (for example Kafka) can be used in
-    its place as long as it yields the same five columns.
+    form one micro-batch. Each batch has a fixed cost, so a long backlog is
+    better drained in larger batches: with ``max_batches``, the segments that
+    are there now are spread over no more than that many. A log connector (for
+    example Kafka) can be used in its place as long as it yields the same five
+    columns.
     """
+    if max_batches:
+        files_per_batch = max(files_per_batch, math.ceil(count_files(spark, path) / max_batches))
     return (
         spark.readStream.schema(MESSAGE_SCHEMA)
         .option("maxFilesPerTrigger", files_per_batch)
