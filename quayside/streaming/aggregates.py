@@ -72,3 +72,8 @@ def first_copies(messages: DataFrame) -> DataFrame:
         F.min("msg_offset").alias("first_offset"),
         F.count(F.lit(1)).alias("copies"),
     )
+
+
+def combined_copies(parts: DataFrame) -> DataFrame:
+    """``first_copies`` of all messages from those of parts of them."""
+    return parts.groupBy("value").agg(F.min("first_offset").alias("first_offset"), F.sum("copies").alias("copies"))

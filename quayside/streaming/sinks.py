@@ -52,6 +52,17 @@ def append_once(path: str) -> Callable[[DataFrame, int], None]:
     return sink
 
 
+def append_parts(path: str, aggregate: Callable[[DataFrame], DataFrame]) -> Callable[[DataFrame, int], None]:
+    """Sink storing an aggregate of each batch, once per batch id. For groups
+    that grow with the stream: a batch writes its own groups only and no state
+    is held in memory. Readers combine the parts."""
+
+    def sink(batch: DataFrame, batch_id: int) -> None:
+        write_batch_once(aggregate(batch), path, batch_id)
+
+    return sink
+
+
 def gate(path: str, as_of: dt.date, mostly: float = 0.90) -> Callable[[DataFrame, int], None]:
     """Sink writing a batch whole only if it passes the customer suite.
 

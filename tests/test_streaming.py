@@ -135,3 +135,25 @@ def test_streaming_aggregates_equal_batch(spark):
     sinks.run_available(aggregates.first_copies(msg.read_message_log(spark, log)), sinks.replace_table(firsts),
                         work_path(spark, "ck2"), "complete").awaitTermination()
     assert spark.read.parquet(firsts).count() == 8
+
+
+def test_a_backlog_is_drained_in_no_more_than_the_given_batches(spark):
+    log = write_log(spark, [[message(i, str(i), 1)] for i in range(7)])
+    batches = []
+    stream = msg.read_message_log(spark, log, max_batches=3)
+    sink = lambda batch, _: batches.append([r[0] for r in batch.select("msg_offset").collect()])
+    sinks.run_available(stream, sink, work_path(spark, "ck")).awaitTermination()
+    assert len(batches) == 3 and sorted(sum(batches, [])) == list(range(7))
+
+
+def test_copies_are_counted_over_stored_parts(spark):
+    # made-up messages: the first body comes again in its own batch and in a later one
+    bodies = [[(3, "a"), (1, "a"), (2, "b")], [(0, "b"), (4, "a"), (5, "a ")]]
+    log = write_log(spark, [[(i, 0, None, dt.datetime(2024, 1, 1), v) for i, v in seg] for seg in bodies])
+    out = work_path(spark, "parts")
+    sink = sinks.append_parts(out, aggregates.first_copies)
+    sinks.run_available(msg.read_message_log(spark, log), sink, work_path(spark, "ck")).awaitTermination()
+    sink(spark.createDataFrame([(i, 0, None, None, v) for i, v in bodies[1]], MESSAGE_SCHEMA), 1)  # a batch redone
+    parts = sinks.read_batches(spark, out, "value string, first_offset bigint, copies bigint")
+    assert sorted_rows(aggregates.combined_copies(parts).select("value", "first_offset", "copies")) == [
+        ("a ", 5, 1), ("a", 1, 3), ("b", 0, 2)]
