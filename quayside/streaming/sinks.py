@@ -41,6 +41,11 @@ def read_batches(spark: SparkSession, path: str, schema) -> DataFrame:
     return spark.read.parquet(path).drop(BATCH_COL)
 
 
+def _read_batch(like: DataFrame, path: str, batch_id: int) -> DataFrame:
+    """The stored rows of one micro-batch, with the columns of ``like``."""
+    return like.sparkSession.read.schema(like.schema).parquet(f"{path}/{BATCH_COL}={batch_id}")
+
+
 def append_once(path: str) -> Callable[[DataFrame, int], None]:
     """Sink appending each non-empty batch exactly once per batch id."""
 
@@ -92,9 +97,9 @@ def layer_writer(root: str, as_of: dt.date, clock: Callable[[], dt.datetime] | N
                  ) -> Callable[[DataFrame, int], None]:
     """Sink keeping the five layers current from decoded bronze batches.
 
-    ``dq_checked_at`` is taken once per batch. The enriched rows of a batch
-    are written first; quarantine, valid and gold are derived from that
-    written batch, so the rules are evaluated once per row.
+    ``dq_checked_at`` is taken once per batch. Each layer is derived from the
+    written batch of the layer above it, so a message is decoded once and the
+    rules are evaluated once per row.
     """
     now = clock or (lambda: dt.datetime.now(dt.timezone.utc).replace(tzinfo=None))
     root = root.rstrip("/")
@@ -102,16 +107,12 @@ def layer_writer(root: str, as_of: dt.date, clock: Callable[[], dt.datetime] | N
     def sink(batch: DataFrame, batch_id: int) -> None:
         if batch.isEmpty():
             return
-        spark = batch.sparkSession
         checked = now()
         write_batch_once(batch, f"{root}/bronze_raw_customers", batch_id)
-        enriched = layers.tag_violations(batch, as_of, checked).drop("dob_date")
+        bronze = _read_batch(batch, f"{root}/bronze_raw_customers", batch_id)
+        enriched = layers.tag_violations(bronze, as_of, checked).drop("dob_date")
         write_batch_once(enriched, f"{root}/silver_customers_enriched", batch_id)
-        stored = (
-            spark.read.parquet(f"{root}/silver_customers_enriched")
-            .filter(F.col(BATCH_COL) == batch_id)
-            .drop(BATCH_COL)
-        )
+        stored = _read_batch(enriched, f"{root}/silver_customers_enriched", batch_id)
         write_batch_once(layers.route_quarantine(stored), f"{root}/silver_customers_quarantine", batch_id)
         valid = layers.route_valid(stored)
         write_batch_once(valid, f"{root}/silver_customers_valid", batch_id)

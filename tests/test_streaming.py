@@ -9,8 +9,10 @@ from __future__ import annotations
 import datetime as dt
 import json
 import os
+import uuid
 
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import functions as F
 
 from quayside.operators import dedup
 from quayside.schemas import CHANGE_COLUMNS, CHANGE_SCHEMA, MESSAGE_SCHEMA
@@ -78,6 +80,18 @@ def test_layers_stream_equals_batch_and_replay_adds_nothing(spark):
     assert valid + quarantined == 8 and quarantined == 2
 
 
+def test_layers_of_a_batch_come_from_one_evaluation(spark):
+    root = work_path(spark, "layers")
+    rows = spark.createDataFrame([(i, str(i)) for i in range(4)], "msg_offset long, party_key string")
+    once = F.udf(lambda: uuid.uuid4().hex).asNondeterministic()  # another value whenever it is computed
+    batch = rows.select("*", *[F.lit(None).cast(f.dataType).alias(f.name) for f in CHANGE_SCHEMA
+                               if f.name not in ("party_key", "name")]).withColumn("name", once())
+    sinks.layer_writer(root, AS_OF)(batch, 0)
+    names = [sorted_rows(spark.read.parquet(f"{root}/{layer}").select("msg_offset", "name"))
+             for layer in ("bronze_raw_customers", "silver_customers_enriched", "silver_customers_quarantine")]
+    assert len(names[0]) == 4 and names[0] == names[1] == names[2]
+
+
 def test_upsert_stream_keeps_newest_whatever_the_batches(spark):
     log = write_log(spark)
     target = StateTable(spark, work_path(spark, "state"), CHANGE_SCHEMA)
