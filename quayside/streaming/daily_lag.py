@@ -57,7 +57,8 @@ class DailyLag:
         before = self.stored.batch(batch - 1)
         known = before.agg(F.max("watermark").alias("t")).first()["t"]
         watermark = max((t for t in (seen, known) if t), default=None)
-        days = _added_up(self._sums(messages).unionByName(before.where("is_open").drop("is_open", "watermark", "batch")))
+        sums = self._sums(messages).coalesce(1)  # a row per day
+        days = _added_up(sums.unionByName(before.where("is_open").drop("is_open", "watermark", "batch"))).coalesce(1)
         self.stored.append(days.withColumns({
             "is_open": self._closes() > F.lit(watermark), "watermark": F.lit(watermark).cast("timestamp"),
             "batch": F.lit(batch).cast("long")}), batch)

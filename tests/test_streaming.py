@@ -18,8 +18,10 @@ from quayside.operators import dedup
 from quayside.schemas import CHANGE_COLUMNS, CHANGE_SCHEMA, MESSAGE_SCHEMA
 from quayside.session import work_path
 from quayside.sinks.state_table import StateTable
+from quayside.sinks.storage import list_data_files
 from quayside.sources import messages as msg
 from quayside.streaming import aggregates, sinks
+from quayside.streaming.daily_lag import DailyLag
 
 AS_OF = dt.date(2024, 4, 1)
 
@@ -92,6 +94,14 @@ def test_layers_of_a_batch_come_from_one_evaluation(spark):
     assert len(names[0]) == 4 and names[0] == names[1] == names[2]
 
 
+def test_sums_of_days_take_one_file_a_batch(spark):
+    lags = DailyLag(spark, work_path(spark, "lag"))
+    lags.load(msg.read_message_log(spark, write_log(spark)), work_path(spark, "ck"))
+    assert len(list_data_files(spark, lags.stored.path)) == len(SEGMENTS)
+    assert {str(r["update_date"]): r["on_time_count"] for r in lags.read().collect()} == {
+        "2024-01-01": 3, "2024-01-02": 2, "2024-01-03": 1, "2024-01-05": 1}
+
+
 def test_upsert_stream_keeps_newest_whatever_the_batches(spark):
     log = write_log(spark)
     target = StateTable(spark, work_path(spark, "state"), CHANGE_SCHEMA)
