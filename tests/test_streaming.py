@@ -96,7 +96,12 @@ def test_layers_of_a_batch_come_from_one_evaluation(spark):
 
 def test_sums_of_days_take_one_file_a_batch(spark):
     lags = DailyLag(spark, work_path(spark, "lag"))
-    lags.load(msg.read_message_log(spark, write_log(spark)), work_path(spark, "ck"))
+    adaptive = spark.conf.get("spark.sql.adaptive.enabled")
+    spark.conf.set("spark.sql.adaptive.enabled", "false")  # it would merge small results by itself
+    try:
+        lags.load(msg.read_message_log(spark, write_log(spark)), work_path(spark, "ck"))
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", adaptive)
     assert len(list_data_files(spark, lags.stored.path)) == len(SEGMENTS)
     assert {str(r["update_date"]): r["on_time_count"] for r in lags.read().collect()} == {
         "2024-01-01": 3, "2024-01-02": 2, "2024-01-03": 1, "2024-01-05": 1}
