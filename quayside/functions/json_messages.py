@@ -16,10 +16,11 @@ from quayside.functions.dates import iso_timestamp
 from quayside.schemas import CHANGE_COLUMNS
 
 # Raw JSON field types: times stay text here and are parsed strictly below.
-_RAW_JSON_SCHEMA = (
-    "party_key STRING, source_updated_at STRING, name STRING, dob STRING, "
-    "country STRING, is_deleted BOOLEAN, ingested_at STRING"
+_RAW_OBJECTS = (
+    "array<struct<party_key: string, source_updated_at: string, name: string, dob: string, "
+    "country: string, is_deleted: boolean, ingested_at: string>>"
 )
+_OBJECT_SHAPE = r"^\s*\{(?s:.*)\}\s*$"
 
 _NUMERIC_VARIANT = r"^(TINYINT|SMALLINT|INT|BIGINT|DECIMAL|FLOAT|DOUBLE)"
 
@@ -28,7 +29,7 @@ def object_keys(value: Column) -> Column:
     """Top-level keys of a JSON object; NULL when the value is not one."""
     # between brackets, text after the object or single quotes no longer parse
     whole = F.from_json(F.concat(F.lit("["), value, F.lit("]")), "array<map<string,string>>", {"allowSingleQuotes": "false"})
-    return F.when(value.rlike(r"^\s*\{(?s:.*)\}\s*$") & (F.size(whole) == 1), F.json_object_keys(value))
+    return F.when(value.rlike(_OBJECT_SHAPE) & (F.size(whole) == 1), F.json_object_keys(value))
 
 
 def is_malformed(value: Column) -> Column:
@@ -52,12 +53,17 @@ def has_numeric_key(value: Column) -> Column:
 def with_parsed(messages: DataFrame) -> DataFrame:
     """Add ``parsed``, the raw fields of ``value``, and ``is_malformed``.
 
-    The generator keeps the optimizer from parsing the text anew for each
-    field that is taken from ``parsed``.
+    A text is parsed once for its fields and for being one whole object. The
+    generator keeps the optimizer from parsing it anew for each field that is
+    taken from ``parsed``.
     """
     value = F.col("value")
-    both = F.struct(F.from_json(value, _RAW_JSON_SCHEMA).alias("parsed"), is_malformed(value).alias("is_malformed"))
-    return messages.select("*", F.inline(F.array(both)))
+    # as in object_keys: between brackets, anything but one whole object shows
+    objects = F.from_json(F.concat(F.lit("["), value, F.lit("]")), _RAW_OBJECTS, {"allowSingleQuotes": "false"})
+    is_object = value.rlike(_OBJECT_SHAPE) & F.json_object_keys(value).isNotNull()
+    found = messages.select("*", F.inline(F.array(F.struct(objects.alias("parsed"), is_object.alias("is_malformed")))))
+    one = F.coalesce(F.col("is_malformed") & (F.size("parsed") == 1), F.lit(False))
+    return found.withColumns({"parsed": F.get("parsed", F.lit(0)), "is_malformed": ~one})
 
 
 def change_fields() -> list[Column]:

@@ -10,6 +10,7 @@ import json
 
 import pytest
 
+from quayside.functions import json_messages as jm
 from quayside.sources import feed, messages
 from quayside.sources.tables import read_named
 from tests.helpers import odd_dir, scale_dir
@@ -210,3 +211,16 @@ def test_schema_preflight_matches_python_csv(spark, where):
     for name in FIELDS:
         assert got[name] == (all(name in h for h in headers), bad[name])
     assert got["_record"] == (None, records)
+
+
+def test_message_is_parsed_once_and_only_whole_objects_count(spark):
+    # values made up for the test
+    good = ['{"party_key": 7, "is_deleted": "yes", "name": "A"}', ' {"name": "A", "party_key": "7"}\n', '{"party_key":"7","name":"A","x":[{}]}']
+    bad = ['{"party_key": "7"} x', '{"party_key": "7"},{}', '{"party_key": "7"}{}', '[{"party_key": "7"}]', "{'party_key': '7'}",
+           '{"party_key": NaN}', '{"party_key": "7"', '{"name":"\\q}', "", None]
+    values = spark.createDataFrame([(v,) for v in good + bad], "value string")
+    parsed = jm.with_parsed(values)
+    rows = {r["value"]: r for r in parsed.select("value", "is_malformed", *jm.change_fields()).collect()}
+    assert all(not rows[v]["is_malformed"] and (rows[v]["party_key"], rows[v]["name"], rows[v]["is_deleted"]) == ("7", "A", None) for v in good)
+    assert all(rows[v]["is_malformed"] and rows[v]["party_key"] is None for v in bad)
+    assert parsed._jdf.queryExecution().optimizedPlan().toString().count("from_json(") == 1
