@@ -27,9 +27,9 @@ _NUMERIC_VARIANT = r"^(TINYINT|SMALLINT|INT|BIGINT|DECIMAL|FLOAT|DOUBLE)"
 
 def object_keys(value: Column) -> Column:
     """Top-level keys of a JSON object; NULL when the value is not one."""
-    # between brackets, text after the object or single quotes no longer parse
-    whole = F.from_json(F.concat(F.lit("["), value, F.lit("]")), "array<map<string,string>>", {"allowSingleQuotes": "false"})
-    return F.when(value.rlike(_OBJECT_SHAPE) & (F.size(whole) == 1), F.json_object_keys(value))
+    # in an array within an object, text after the value or single quotes no longer parse
+    whole = F.from_json(F.concat(F.lit('{"objects":['), value, F.lit("]}")), "objects array<map<string,string>>", {"allowSingleQuotes": "false"})
+    return F.when(value.rlike(_OBJECT_SHAPE) & (F.size(whole["objects"]) == 1), F.json_object_keys(value))
 
 
 def is_malformed(value: Column) -> Column:
@@ -53,17 +53,20 @@ def has_numeric_key(value: Column) -> Column:
 def with_parsed(messages: DataFrame) -> DataFrame:
     """Add ``parsed``, the raw fields of ``value``, and ``is_malformed``.
 
-    A text is parsed once for its fields and for being one whole object. The
-    generator keeps the optimizer from parsing it anew for each field that is
-    taken from ``parsed``.
+    A text is parsed once for its fields and for being one whole object. Only
+    where that parse met an error, such as a field of another type, is the text
+    read again to tell whether it is an object all the same. The generator
+    keeps the optimizer from parsing it anew for each field that is taken from
+    ``parsed``.
     """
     value = F.col("value")
-    # as in object_keys: between brackets, anything but one whole object shows
-    objects = F.from_json(F.concat(F.lit("["), value, F.lit("]")), _RAW_OBJECTS, {"allowSingleQuotes": "false"})
-    is_object = value.rlike(_OBJECT_SHAPE) & F.json_object_keys(value).isNotNull()
-    found = messages.select("*", F.inline(F.array(F.struct(objects.alias("parsed"), is_object.alias("is_malformed")))))
-    one = F.coalesce(F.col("is_malformed") & (F.size("parsed") == 1), F.lit(False))
-    return found.withColumns({"parsed": F.get("parsed", F.lit(0)), "is_malformed": ~one})
+    # as in object_keys: in an array within an object, anything but one whole object shows
+    read = F.from_json(F.concat(F.lit('{"objects":['), value, F.lit("]}")), f"objects {_RAW_OBJECTS}, error string", {
+        "allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": "error"})
+    found = messages.select("*", F.inline(F.array(read)))
+    braces = (value.startswith("{") & value.endswith("}")) | value.rlike(_OBJECT_SHAPE)
+    one = braces & (F.size("objects") == 1) & (F.col("error").isNull() | F.json_object_keys(value).isNotNull())
+    return found.withColumns({"parsed": F.get("objects", F.lit(0)), "is_malformed": ~F.coalesce(one, F.lit(False))}).drop("objects", "error")
 
 
 def change_fields() -> list[Column]:

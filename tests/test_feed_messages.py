@@ -10,6 +10,8 @@ import json
 
 import pytest
 
+from pyspark.sql import functions as F
+
 from quayside.functions import json_messages as jm
 from quayside.sources import feed, messages
 from quayside.sources.tables import read_named
@@ -224,3 +226,9 @@ def test_message_is_parsed_once_and_only_whole_objects_count(spark):
     assert all(not rows[v]["is_malformed"] and (rows[v]["party_key"], rows[v]["name"], rows[v]["is_deleted"]) == ("7", "A", None) for v in good)
     assert all(rows[v]["is_malformed"] and rows[v]["party_key"] is None for v in bad)
     assert parsed._jdf.queryExecution().optimizedPlan().toString().count("from_json(") == 1
+
+
+def test_text_that_closes_a_list_is_no_message(spark):
+    value = '{"name": "A"}],[{"name": "B"}'  # made up for the test
+    row = jm.with_parsed(spark.createDataFrame([(value,)], "value string")).select("is_malformed", jm.is_malformed(F.col("value")).alias("m")).first()
+    assert row["is_malformed"] and row["m"]
