@@ -10,9 +10,9 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from quayside.schemas import DATE_FORMAT, FEED_TIMESTAMP_FORMAT
+from quayside.schemas import FEED_TIMESTAMP_FORMAT
 
-_DATE_SHAPE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
+_DATE_SHAPE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
 _TIMESTAMP_SHAPE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}$"
 _ISO_SHAPE = r"^\d{4}-\d{2}-\d{2}[T ]\d{2}:\d{2}(:\d{2}([.,]\d{1,9})?)?(Z|[+-]\d{2}(:?\d{2})?)?$"
 
@@ -24,7 +24,7 @@ def _as_col(c: Column | str) -> Column:
 def strict_date(text: Column | str) -> Column:
     """A real calendar date written exactly ``yyyy-MM-dd``, else NULL."""
     t = _as_col(text)
-    return F.when(t.rlike(_DATE_SHAPE), F.try_to_date(t, DATE_FORMAT))
+    return F.when(t.rlike(_DATE_SHAPE), F.try_to_date(t))
 
 
 def strict_timestamp(text: Column | str) -> Column:

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 
+from quayside.functions.dates import strict_date
 from quayside.functions.rules import customer_violations
 from quayside.operators import expectations as ex
 from quayside.operators import layers, reports
@@ -105,3 +106,10 @@ def test_drop_counts_violations_while_filtering(spark):
     kept, obs = ex.expect_drop(df, customer_drop_rules())
     assert [r["party_key"] for r in kept.collect()] == ["1"]
     assert obs.get == {"rows": 3, "party_key_not_null": 1, "valid_country": 1}
+
+
+def test_dates_are_cast_without_a_formatter(spark):
+    texts = {"2024-02-29": True, "2023-02-29": False, "2024-13-01": False, "2024-01-01\n": False, " 2024-01-01": False, "2024-1-1": False}
+    rows = spark.createDataFrame([(t,) for t in texts], "dob string").withColumn("day", strict_date("dob"))
+    assert {r["dob"]: r["day"] is not None for r in rows.collect()} == texts
+    assert "yyyy-MM-dd" not in str(strict_date("dob"))
