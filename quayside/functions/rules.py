@@ -57,13 +57,12 @@ def dob_date(dob: str = "dob") -> Column:
 def customer_violations(as_of: dt.date | str | None = None) -> list[Rule]:
     """Quarantine reasons, in the order they appear in ``dq_reasons``."""
     day = F.lit(as_date(as_of))
-    dob = dob_date()
     return [
         ("party_key_null", F.col("party_key").isNull()),
         ("invalid_country", country_invalid()),
         ("source_updated_at_null", F.col("source_updated_at").isNull()),
         ("ingested_at_null", F.col("ingested_at").isNull()),
-        ("dob_invalid_or_future", dob.isNull() | (dob > day)),
+        ("dob_invalid_or_future", ~holds(dob_date() <= day)),
         ("name_null", F.col("name").isNull()),
     ]
 

@@ -113,3 +113,10 @@ def test_dates_are_cast_without_a_formatter(spark):
     rows = spark.createDataFrame([(t,) for t in texts], "dob string").withColumn("day", strict_date("dob"))
     assert {r["dob"]: r["day"] is not None for r in rows.collect()} == texts
     assert "yyyy-MM-dd" not in str(strict_date("dob"))
+
+
+def test_birth_date_rule_parses_the_date_once(spark):
+    rule = dict(customer_violations("2024-04-01"))["dob_invalid_or_future"]
+    rows = spark.createDataFrame([("2024-04-01",), ("2024-04-02",), ("2023-02-29",), (None,)], "dob string")
+    assert [r[0] for r in rows.select(rule).collect()] == [False, True, True, True]
+    assert str(rule).count("try_to_date") == 1
